@@ -18,7 +18,9 @@ def iso_instant(text: Column) -> Column:
     Anything else gives null.
     """
     t = F.trim(text)
-    return F.when(t.rlike(_ISO), F.try_to_timestamp(t))
+    # '+0000' style offsets become '+00:00', which the timestamp cast understands.
+    normalized = F.regexp_replace(t, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.when(t.rlike(_ISO), F.try_to_timestamp(normalized))
 
 
 def as_of_literal(as_of: str = DEFAULT_AS_OF) -> Column:
