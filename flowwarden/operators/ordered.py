@@ -43,3 +43,17 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str, sum
         *[(local[f"__fw_local_{c}"] + F.coalesce(offsets[f"__fw_off_{c}"], F.lit(0))).alias(f"{c}{suffix}")
           for c in sum_cols])
     return out
+
+
+def running_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the maximum of ``value_col`` over rows whose ``order_col`` is <= this
+    row's (a global prefix maximum), computed in range slices with slice offsets."""
+    sliced = df.repartitionByRange(F.col(order_col)).withColumn(_PID, F.spark_partition_id())
+    inside = Window.partitionBy(_PID).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumn("__fw_local_max", F.max(value_col).over(inside))
+    per_slice = sliced.groupBy(_PID).agg(F.max(value_col).alias("__fw_slice_max"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(F.col(_PID).alias("__fw_pid2"), F.max("__fw_slice_max").over(earlier).alias("__fw_off"))
+    joined = local.join(offsets, local[_PID] == offsets["__fw_pid2"], "left")
+    return joined.select(*[joined[c] for c in df.columns],
+                         F.greatest(F.col("__fw_local_max"), F.col("__fw_off")).alias(out_col))

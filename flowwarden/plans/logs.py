@@ -174,14 +174,7 @@ def lookup(entries: Column, aliases: list[str]) -> Column:
 
 
 def siem_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ok = unwrapped(spark, data_dir).filter(F.col("status") == "ok")
-    ok = ok.withColumn("__fields", alert_fields(F.col("alert_json")))
-    cols = {}
-    for field, aliases in FLOW_ALIASES.items():
-        value = lookup(F.col("__fields"), aliases)
-        cols[field] = plain_number(value) if field in NUMERIC_FLOW_FIELDS else value
-    cols["asset_criticality"] = F.coalesce(cols["asset_criticality"], F.lit(DEFAULT_ASSET_CRITICALITY))
-    return ok.withColumns(cols).drop("__fields")
+    return flows_from_unwrapped(unwrapped(spark, data_dir))
 
 
 def siem_alerts_to_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +187,23 @@ ENRICHED_EVENT_COLUMNS = ["msg_id", "integration", "origin_alert_id", "origin_ru
 
 
 def enriched_events(spark: SparkSession, data_dir: str, integration: str = INTEGRATION_TAG) -> DataFrame:
-    flows = siem_flows(spark, data_dir)
+    return enriched_from_unwrapped(unwrapped(spark, data_dir), integration)
+
+
+def flows_from_unwrapped(unwrapped_df: DataFrame) -> DataFrame:
+    ok = unwrapped_df.filter(F.col("status") == "ok")
+    ok = ok.withColumn("__fields", alert_fields(F.col("alert_json")))
+    cols = {}
+    for field, aliases in FLOW_ALIASES.items():
+        value = lookup(F.col("__fields"), aliases)
+        cols[field] = plain_number(value) if field in NUMERIC_FLOW_FIELDS else value
+    cols["asset_criticality"] = F.coalesce(cols["asset_criticality"], F.lit(DEFAULT_ASSET_CRITICALITY))
+    return ok.withColumns(cols).drop("__fields")
+
+
+def enriched_from_unwrapped(unwrapped_df: DataFrame, integration: str = INTEGRATION_TAG) -> DataFrame:
+    """Classified, scored and explained events from unwrapped SIEM messages."""
+    flows = flows_from_unwrapped(unwrapped_df)
     flows = live.classify_by_rules(flows, rate_col="flow_packets_s", syn_col="syn_count",
                                    port_col="destination_port")
     flows = flows.withColumn("__ts", F.get_json_object("alert_json", "$.timestamp"))

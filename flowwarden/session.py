@@ -19,11 +19,13 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "flowwarden", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  app_name: str = "flowwarden", driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on (local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
