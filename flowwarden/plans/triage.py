@@ -170,7 +170,7 @@ def triage_flows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
         "attack_type", "confidence", "risk_score", "risk_tier", "flow_packets_s",
         F.col("syn_flag_count").alias("syn_count"))
     # No duplicate or cluster state crosses request batches: batch_id is part of every key.
-    marked = clustered_and_suppressed(alerts.withColumn("__orig_id", F.col("alert_id"))
+    marked = clustered_and_suppressed(alerts.withColumn("orig_alert_id", F.col("alert_id"))
                                       .withColumn("alert_id", F.concat_ws("#", F.col("batch_id").cast("string"),
                                                                           F.col("request_id").cast("string"))),
                                       group_cols=["batch_id"])
@@ -185,7 +185,7 @@ def triage_flows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
         storms, on=[marked["batch_id"] == storms["batch_id"], minute == storms["__minute"]], how="left").drop(
         storms["batch_id"])
     return out.select(
-        "batch_id", "request_id", F.col("__orig_id").alias("alert_id"), "timestamp", "attack_type", "risk_score",
+        "batch_id", "request_id", F.col("orig_alert_id").alias("alert_id"), "timestamp", "attack_type", "risk_score",
         "risk_tier", "cluster_id", "is_suppressed",
         (F.col("__survivor").isNotNull() & (F.col("__survivor") == F.col("alert_id"))).alias("is_survivor"),
         F.when(F.col("__survivor") == F.col("alert_id"), F.col("duplicate_count")).otherwise(F.lit(1)).cast("long")
