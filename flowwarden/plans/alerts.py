@@ -14,6 +14,39 @@ from flowwarden.sources.catalog import read_table
 DEDUP_KEYS = ["src_ip", "attack_type", "dst_port"]
 
 
+#: Reference SQL (DuckDB, over a view named ``alerts``) for the current version of each alert:
+#: the row with the latest written_at, then the highest write_id.
+CURRENT_ALERTS_SQL = """
+SELECT alert_id, write_id, version_count, "timestamp", src_ip, dst_port, attack_type, confidence,
+       risk_score, risk_tier, cluster_id, ground_truth,
+       COALESCE(triage_duration_ms, 0.0) AS triage_duration_ms, 1 AS duplicate_count
+FROM (
+  SELECT *, COUNT(*) OVER (PARTITION BY alert_id) AS version_count,
+         ROW_NUMBER() OVER (PARTITION BY alert_id
+                            ORDER BY written_at DESC NULLS LAST, write_id DESC NULLS LAST) AS rn
+  FROM alerts
+) AS versions
+WHERE rn = 1
+"""
+
+#: Reference SQL (DuckDB, UTC session) for per-minute alert counts per class, zero-filled
+#: between each class's first and last minute.
+ALERT_VOLUME_SQL = """
+WITH cur AS (""" + CURRENT_ALERTS_SQL + """),
+counts AS (
+  SELECT attack_type, date_trunc('minute', "timestamp") AS minute_start, COUNT(*) AS alert_count
+  FROM cur WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+),
+spans AS (SELECT attack_type, MIN(minute_start) AS lo, MAX(minute_start) AS hi FROM counts GROUP BY 1),
+grid AS (
+  SELECT attack_type, UNNEST(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute_start FROM spans
+)
+SELECT g.attack_type, g.minute_start, COALESCE(c.alert_count, 0) AS alert_count
+FROM grid AS g LEFT JOIN counts AS c
+  ON g.attack_type IS NOT DISTINCT FROM c.attack_type AND g.minute_start = c.minute_start
+"""
+
+
 def load_current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current_alerts(read_table(spark, data_dir, "alerts"))
 
