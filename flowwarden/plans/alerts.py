@@ -47,6 +47,36 @@ FROM grid AS g LEFT JOIN counts AS c
 """
 
 
+#: Reference SQL (DuckDB, UTC session) for storm minutes: clock minutes holding more than 50
+#: current alerts, a null alert time reading as the default as-of instant.
+ALERT_STORMS_SQL = """
+WITH cur AS (""" + CURRENT_ALERTS_SQL + """)
+SELECT date_trunc('minute', COALESCE("timestamp", TIMESTAMPTZ '2026-05-11 00:00:00+00')) AS minute_start,
+       COUNT(*) AS alert_count
+FROM cur GROUP BY 1 HAVING COUNT(*) > 50
+"""
+
+#: Reference SQL (DuckDB, UTC session) for the one-row storm summary.
+STORM_SUMMARY_SQL = """
+WITH cur AS (""" + CURRENT_ALERTS_SQL + """),
+per_minute AS (
+  SELECT date_trunc('minute', COALESCE("timestamp", TIMESTAMPTZ '2026-05-11 00:00:00+00')) AS minute_start,
+         COUNT(*) AS n
+  FROM cur GROUP BY 1
+),
+types AS (
+  SELECT attack_type, COUNT(*) AS n FROM cur WHERE attack_type IS NOT NULL
+  GROUP BY 1 ORDER BY n DESC, attack_type ASC LIMIT 3
+)
+SELECT (SELECT COUNT(*) FROM per_minute WHERE n > 50) > 0 AS is_storm,
+       COALESCE((SELECT MAX(n) FROM per_minute), 0) AS peak_per_minute,
+       COALESCE((SELECT list(minute_start ORDER BY minute_start) FROM per_minute WHERE n > 50), [])
+         AS storm_minutes,
+       COALESCE((SELECT list(attack_type ORDER BY n DESC, attack_type ASC) FROM types), [])
+         AS top_attack_types
+"""
+
+
 def load_current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current_alerts(read_table(spark, data_dir, "alerts"))
 

@@ -21,6 +21,8 @@ def _duck(data_dir, sql):
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, float):
@@ -36,7 +38,9 @@ def _compare(spark_rows, duck_rows, duck_cols):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", [("current_alerts", alerts.CURRENT_ALERTS_SQL),
-                                      ("alert_volume", alerts.ALERT_VOLUME_SQL)])
+                                      ("alert_volume", alerts.ALERT_VOLUME_SQL),
+                                      ("alert_storms", alerts.ALERT_STORMS_SQL),
+                                      ("storm_summary", alerts.STORM_SUMMARY_SQL)])
 def test_query_matches_reference_sql(spark, tables_root, folder, name, sql):
     data_dir = os.path.join(tables_root, folder)
     if not os.path.exists(os.path.join(data_dir, "alerts.parquet")):
