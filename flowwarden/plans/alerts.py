@@ -14,7 +14,7 @@ from flowwarden.sources.catalog import read_table
 DEDUP_KEYS = ["src_ip", "attack_type", "dst_port"]
 
 
-#: Reference SQL (DuckDB, over a view named ``alerts``) for the current version of each alert:
+#: Expected-result SQL (DuckDB, over a view named ``alerts``) for the current version of each alert:
 #: the row with the latest written_at, then the highest write_id.
 CURRENT_ALERTS_SQL = """
 SELECT alert_id, write_id, version_count, "timestamp", src_ip, dst_port, attack_type, confidence,
@@ -29,7 +29,7 @@ FROM (
 WHERE rn = 1
 """
 
-#: Reference SQL (DuckDB, UTC session) for per-minute alert counts per class, zero-filled
+#: Expected-result SQL (DuckDB, UTC session) for per-minute alert counts per class, zero-filled
 #: between each class's first and last minute.
 ALERT_VOLUME_SQL = """
 WITH cur AS (""" + CURRENT_ALERTS_SQL + """),
@@ -47,7 +47,7 @@ FROM grid AS g LEFT JOIN counts AS c
 """
 
 
-#: Reference SQL (DuckDB, UTC session) for storm minutes: clock minutes holding more than 50
+#: Expected-result SQL (DuckDB, UTC session) for storm minutes: clock minutes holding more than 50
 #: current alerts, a null alert time reading as the default as-of instant.
 ALERT_STORMS_SQL = """
 WITH cur AS (""" + CURRENT_ALERTS_SQL + """)
@@ -56,7 +56,7 @@ SELECT date_trunc('minute', COALESCE("timestamp", TIMESTAMPTZ '2026-05-11 00:00:
 FROM cur GROUP BY 1 HAVING COUNT(*) > 50
 """
 
-#: Reference SQL (DuckDB, UTC session) for the one-row storm summary.
+#: Expected-result SQL (DuckDB, UTC session) for the one-row storm summary.
 STORM_SUMMARY_SQL = """
 WITH cur AS (""" + CURRENT_ALERTS_SQL + """),
 per_minute AS (

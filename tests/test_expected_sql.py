@@ -1,4 +1,4 @@
-"""Queries with a reference SQL statement, compared row for row with DuckDB over the same files."""
+"""Queries with an expected-result SQL statement, compared row for row with DuckDB over the same files."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def _compare(spark_rows, duck_rows, duck_cols):
                                       ("alert_volume", alerts.ALERT_VOLUME_SQL),
                                       ("alert_storms", alerts.ALERT_STORMS_SQL),
                                       ("storm_summary", alerts.STORM_SUMMARY_SQL)])
-def test_query_matches_reference_sql(spark, tables_root, folder, name, sql):
+def test_query_matches_expected_sql(spark, tables_root, folder, name, sql):
     data_dir = os.path.join(tables_root, folder)
     if not os.path.exists(os.path.join(data_dir, "alerts.parquet")):
         pytest.skip(f"no alerts table in {folder}")
