@@ -96,31 +96,44 @@ def feature_correlation(spark: SparkSession, data_dir: str, k: int = CORRELATION
 
     Each pair is correlated over rows where both values are finite. A pair with
     fewer than two such rows, or a side without spread on them, has no correlation.
-    All pairs are computed in one aggregation pass.
+    All pairs are computed in one aggregation pass. A column without gaps has the
+    same rows in every pair, so its spread is checked once; pair-specific spread
+    checks are added only for pairs that involve a column with gaps.
     """
     cic, cols = _cic_top_features(spark, data_dir, k)
+    if not cols:
+        return spark.createDataFrame([], "feature_a string, feature_b string, correlation double")
     vals = {c: finite(F.col(f"`{c}`")) for c in cols}
-    aggs = []
+    col_aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(cols):
+        col_aggs += [F.count(vals[c]).alias(f"n_{i}"), (F.max(vals[c]) > F.min(vals[c])).alias(f"s_{i}")]
+    col_row = cic.agg(*col_aggs).first()
+    full = {i: col_row[f"n_{i}"] == col_row["__rows"] for i in range(len(cols))}
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    aggs = []
     for i, j in pairs:
         a, b = vals[cols[i]], vals[cols[j]]
         both = a.isNotNull() & b.isNotNull()
-        a_on, b_on = F.when(both, a), F.when(both, b)
-        aggs += [
-            F.corr(a, b).alias(f"r_{i}_{j}"),
-            (F.max(a_on) > F.min(a_on)).alias(f"sa_{i}_{j}"),
-            (F.max(b_on) > F.min(b_on)).alias(f"sb_{i}_{j}"),
-        ]
-    if not aggs:
-        return spark.createDataFrame([], "feature_a string, feature_b string, correlation double")
+        aggs.append(F.count_if(both).alias(f"n_{i}_{j}"))
+        if i != j:
+            aggs.append(F.corr(a, b).alias(f"r_{i}_{j}"))
+        if not (full[i] and full[j]):
+            a_on, b_on = F.when(both, a), F.when(both, b)
+            aggs += [(F.max(a_on) > F.min(a_on)).alias(f"sa_{i}_{j}"),
+                     (F.max(b_on) > F.min(b_on)).alias(f"sb_{i}_{j}")]
     row = cic.agg(*aggs).first()
     out = []
     for i, j in pairs:
-        r = row[f"r_{i}_{j}"]
-        spread = bool(row[f"sa_{i}_{j}"]) and bool(row[f"sb_{i}_{j}"])
-        value = float(r) if (r is not None and spread) else None
-        if value is not None and i == j:
-            value = 1.0
+        if full[i] and full[j]:
+            spread = bool(col_row[f"s_{i}"]) and bool(col_row[f"s_{j}"])
+        else:
+            spread = bool(row[f"sa_{i}_{j}"]) and bool(row[f"sb_{i}_{j}"])
+        defined = spread and row[f"n_{i}_{j}"] >= 2
+        if i == j:
+            value = 1.0 if defined else None
+        else:
+            r = row[f"r_{i}_{j}"]
+            value = float(r) if (defined and r is not None) else None
         out.append((cols[i], cols[j], value))
         if i != j:
             out.append((cols[j], cols[i], value))
