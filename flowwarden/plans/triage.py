@@ -10,7 +10,7 @@ from flowwarden.functions.timeparse import DEFAULT_AS_OF
 from flowwarden.operators import clustering, embedding, live, windows
 from flowwarden.operators.store import with_event_time
 from flowwarden.plans.alerts import DEDUP_KEYS, coverage, load_current_alerts, mean_words, preservation, represented
-from flowwarden.session import output_dir
+from flowwarden.session import checkpoint, output_dir
 from flowwarden.sources.catalog import read_table
 
 EMBED_FEATURES = ["flow_packets_s", "syn_count", "confidence", "risk_score"]
@@ -127,7 +127,10 @@ def triage_ablation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
         "cluster_id", "cluster_x", "cluster_y").persist()
     parts = []
     for name in SCENARIOS:
-        parts.append(scenario_scorecard(before, _pipeline(before, name)).withColumn("scenario", F.lit(name)))
+        # The scorecard reads the survivors four times; cut the lineage once so clustering
+        # runs once per scenario (a reliable checkpoint in the shared folder).
+        after = checkpoint(_pipeline(before, name))
+        parts.append(scenario_scorecard(before, after).withColumn("scenario", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
