@@ -177,6 +177,8 @@ def triage_flows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                                       .withColumn("alert_id", F.concat_ws("#", F.col("batch_id").cast("string"),
                                                                           F.col("request_id").cast("string"))),
                                       group_cols=["batch_id"])
+    # Read three times below (survivors, storm minutes, final marks): cluster once.
+    marked = checkpoint(marked)
     visible = marked.filter(~F.col("is_suppressed")).select("alert_id", "timestamp", "batch_id", *DEDUP_KEYS,
                                                              "risk_score")
     collapsed = windows.collapse_duplicates(visible, ["batch_id", *DEDUP_KEYS], threshold=threshold)
