@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm import decontamination, language, packing, quality, similarity, simhash, toxicity, warc
+from flowwarden.llm import decontamination, language, packing, quality, similarity, simhash, substrings, toxicity, warc
 from flowwarden.llm.text import fold_of
 from flowwarden.session import fresh_dir
 from flowwarden.sources.catalog import read_table
@@ -72,3 +72,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return similarity.top_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 13-word passages that an earlier one holds."""
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
