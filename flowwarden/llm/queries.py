@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm import decontamination, language, packing, quality, similarity, simhash, substrings, toxicity, warc
+from flowwarden.llm import decontamination, language, packing, quality, scoring, similarity, simhash, substrings, toxicity, warc
 from flowwarden.llm.text import fold_of
 from flowwarden.session import fresh_dir
 from flowwarden.sources.catalog import read_table
@@ -78,3 +78,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the 13-word passages that an earlier one holds."""
     cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under the attention model and under word counts."""
+    scored = scoring.score_documents(read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 7) != 2)
+    return scored.withColumn("held_out", fold_of(F.col("doc_id"), 7) == 2)

@@ -16,33 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.fmindex import FMIndex
-from flowwarden.llm.text import words
+from flowwarden.llm.exchange import PACKED, bucket_count, by_bucket, column, portions
+from flowwarden.llm.text import WordHashes, words
 
 RUN = 6                #: words whose hash can be an anchor
-TOGETHER = 4_000_000   #: characters handled at once
 CROWDED = 200          #: documents from which an anchor's windows are dealt out one by one
-REMEMBERED = 1_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, sequence: list[bytes]) -> np.ndarray:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, sequence), np.uint64, len(sequence))
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
@@ -74,37 +59,15 @@ class Windows:
         self.places, self.documents, self.anchors = inside, owner[inside], anchors[inside]
 
 
-def _portions(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Parts of a batch of about ``TOGETHER`` characters."""
-    sizes = frame["text"].str.len().fillna(0).to_numpy()
-    for _, part in frame.groupby(np.cumsum(sizes) // TOGETHER, sort=False):
-        yield part
-
-
-def _by_bucket(buckets: np.ndarray, kind: int, *columns: np.ndarray) -> pd.DataFrame:
-    """One row per bucket with its entries of each column as bytes."""
-    order = np.argsort(buckets, kind="stable")
-    found, first = np.unique(buckets[order], return_index=True)
-    edges = [*first.tolist(), len(order)]
-    data = [[c[order[a:b]].tobytes() for a, b in zip(edges, edges[1:])] for c in columns]
-    return pd.DataFrame({"bucket": found.astype(np.int32), "kind": kind,
-                         **{f"c{k}": data[k] if k < len(data) else None for k in range(4)}})
-
-
-_PACKED = "bucket int, kind int, c0 binary, c1 binary, c2 binary, c3 binary"
 ASKED, SHARED, KNOWN = 0, 1, 2   # an anchor of one document; of several in one task; and the answer for those
 PASSAGES, REPEATS = 0, 1         # passages to search; and places known to repeat an earlier document
 
 
-def _column(frame: pd.DataFrame, name: str, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(frame[name]), dtype)
-
-
 def _anchor_tasks(window: int, buckets: int):
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for frame in frames:
-            for part in _portions(frame):
+            for part in portions(frame):
                 found = Windows([words(t) for t in part["text"]], hashes, window)
                 new = np.ones(len(found.anchors), bool)
                 new[1:] = (found.anchors[1:] != found.anchors[:-1]) | (found.documents[1:] != found.documents[:-1])
@@ -116,24 +79,24 @@ def _anchor_tasks(window: int, buckets: int):
                 anchors, ids = anchors[new], ids[new]
                 own, first, count = np.unique(anchors, return_index=True, return_counts=True)
                 alone = np.repeat(count == 1, count)
-                yield _by_bucket(anchors[alone] % np.uint64(buckets), ASKED, anchors[alone], ids[alone])
+                yield by_bucket(anchors[alone] % np.uint64(buckets), ASKED, anchors[alone], ids[alone])
                 several = count > 1
-                yield _by_bucket(own[several] % np.uint64(buckets), SHARED, own[several], count[several])
+                yield by_bucket(own[several] % np.uint64(buckets), SHARED, own[several], count[several])
                 crowd = np.repeat(count, count)[~alone]
-                yield _by_bucket(ids[~alone].astype(np.uint64) % np.uint64(buckets), KNOWN, anchors[~alone], ids[~alone], crowd)
+                yield by_bucket(ids[~alone].astype(np.uint64) % np.uint64(buckets), KNOWN, anchors[~alone], ids[~alone], crowd)
 
     def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"kind": [], "c0": [], "c1": [], "c2": []}), *frames])
         asked, shared, known = (rows[rows["kind"] == k] for k in (ASKED, SHARED, KNOWN))
-        anchors, ids = _column(asked, "c0", np.uint64), _column(asked, "c1", np.int64)
-        others = _column(shared, "c0", np.uint64)
+        anchors, ids = column(asked, "c0", np.uint64), column(asked, "c1", np.int64)
+        others = column(shared, "c0", np.uint64)
         every, place = np.unique(np.concatenate([anchors, others]), return_inverse=True)
-        total = np.bincount(place, weights=np.concatenate([np.ones(len(anchors)), _column(shared, "c1", np.int64)]),
+        total = np.bincount(place, weights=np.concatenate([np.ones(len(anchors)), column(shared, "c1", np.int64)]),
                             minlength=len(every))[place[:len(anchors)]]
         answered = total > 1
-        anchors = np.concatenate([anchors[answered], _column(known, "c0", np.uint64)])
-        ids = np.concatenate([ids[answered], _column(known, "c1", np.int64)])
-        crowded = np.concatenate([total[answered], _column(known, "c2", np.int64)]) > CROWDED
+        anchors = np.concatenate([anchors[answered], column(known, "c0", np.uint64)])
+        ids = np.concatenate([ids[answered], column(known, "c1", np.int64)])
+        crowded = np.concatenate([total[answered], column(known, "c2", np.int64)]) > CROWDED
         order = np.argsort(ids, kind="stable")
         own, first = np.unique(ids[order], return_index=True)
         edges = [*first.tolist(), len(order)]
@@ -155,7 +118,7 @@ def _passage_tasks(window: int, buckets: int):
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for frame in frames:
-            for part in _portions(frame[frame["anchors"].notna()]):
+            for part in portions(frame[frame["anchors"].notna()]):
                 found = Windows([words(t) for t in part["text"]], hashes, window)
                 kept = marked(found, part["anchors"])
                 whole = _run_hashes(found.hashes, window)[found.places]
@@ -176,7 +139,7 @@ def _passage_tasks(window: int, buckets: int):
                 earliest = np.full(group.max() + 1, np.iinfo(np.int64).max)
                 np.minimum.at(earliest, group, ids)
                 repeats = ids > earliest[group]
-                yield _by_bucket(ids[repeats].astype(np.uint64) % np.uint64(buckets), REPEATS, ids[repeats],
+                yield by_bucket(ids[repeats].astype(np.uint64) % np.uint64(buckets), REPEATS, ids[repeats],
                                  starts[repeats], starts[repeats] + count[repeats] + window - 1)
                 first, count, keys = first[~repeats], count[~repeats], keys[first[~repeats]]
                 ids, starts = ids[~repeats], starts[~repeats]
@@ -195,9 +158,9 @@ def _passage_tasks(window: int, buckets: int):
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"kind": [], "c0": [], "c1": [], "c2": [], "c3": []}), *frames])
         passages, repeats = rows[rows["kind"] == PASSAGES], rows[rows["kind"] == REPEATS]
-        found = repeated_windows(*(_column(passages, c, d) for c, d in
+        found = repeated_windows(*(column(passages, c, d) for c, d in
                                    (("c0", np.int64), ("c1", np.int64), ("c2", np.int64), ("c3", np.uint64))), window)
-        ids, starts, ends = (np.concatenate([_column(repeats, c, np.int64), own]) for c, own in zip(("c0", "c1", "c2"), found))
+        ids, starts, ends = (np.concatenate([column(repeats, c, np.int64), own]) for c, own in zip(("c0", "c1", "c2"), found))
         order = np.argsort(ids, kind="stable")
         own, first = np.unique(ids[order], return_index=True)
         spans = np.column_stack([starts, ends])[order]
@@ -248,15 +211,14 @@ def remove_repeats(documents: DataFrame, window: int = 13, text: str = "text", k
     empty texts have no words; rows without a key keep all words. Keys are whole numbers and unique;
     rows that repeat a key and its text get the same result. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(documents.sparkSession)
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ask, answer = _anchor_tasks(window, buckets)
-    answers = (rows.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(ask, _PACKED).repartition("bucket")
+    answers = (rows.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(ask, PACKED).repartition("bucket")
                .mapInPandas(answer, "doc_id long, anchors binary, crowded binary")
                .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("crowded").alias("crowded")))
     send, search = _passage_tasks(window, buckets)
-    spans = (rows.join(answers, "doc_id", "left").mapInPandas(send, _PACKED).repartition("bucket")
+    spans = (rows.join(answers, "doc_id", "left").mapInPandas(send, PACKED).repartition("bucket")
              .mapInPandas(search, "doc_id long, spans binary")
              .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
 

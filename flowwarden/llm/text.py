@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +39,17 @@ def texts(batch: pd.DataFrame, column: str = "text") -> Iterator[str]:
         yield value if isinstance(value, str) else ""
 
 
-def one_row_each(frames: Iterator[pd.DataFrame], make) -> Iterator[pd.DataFrame]:
-    """Apply ``make`` to every batch that has rows."""
-    for frame in frames:
-        if len(frame):
-            yield make(frame)
+REMEMBERED = 1_000_000  #: words whose hashes one process remembers
 
 
-def spans_of_lengths(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of consecutive spans with the given lengths."""
-    ends = np.cumsum(lengths, dtype=np.int64)
-    return ends - lengths, ends
+class WordHashes(dict):
+    """64-bit hashes of words, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+    def of(self, sequence: list[bytes]) -> np.ndarray:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, sequence), np.uint64, len(sequence))

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import gc
 import os
+from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
-from flowwarden.llm.text import words
+import regex
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED = 400_000  #: words whose ids one process remembers
+CACHED = 600_000  #: words whose ids one process remembers
+_LATIN = "ɏ"  #: the last letter that lower-cases the same way in any word
+_PIECES = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+#: the tokenizer's letter for each byte: printable Latin-1 stands for itself, the rest follows from 256 on
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_LETTERS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + k) for k, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -16,57 +24,51 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class WordTokenizer:
-    """Encodes texts word by word, which gives the same ids as encoding them whole.
+class WordIds(dict):
+    """Ids of words as little-endian unsigned 32-bit numbers, found when first asked for.
 
-    The tokenizer lower-cases, drops white space and never joins characters across it, so a
-    word's ids do not depend on its neighbours and can be remembered.
+    The tokenizer lower-cases, drops white space and never joins characters across it, nor
+    letters with digits or marks, so a word's ids do not depend on its neighbours.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        plain = word.isascii()
+        if "'" in text or not plain and (max(text) > _LATIN or "İ" in text or not is_normalized("NFC", text)):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif text.isalpha() or len(pieces := _PIECES.findall(text)) == 1:
+            letters = text.lower()
+            if not plain:
+                letters = letters.encode().decode("latin-1").translate(_LETTERS)
+            ids = array("I", [t.id for t in self.merge(letters)]).tobytes()
+        else:
+            ids = b"".join([self[p.encode()] for p in pieces])
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [words(t.lower() if t.isascii() else t) for t in texts]
-        if len(self.known) > CACHED:
-            self.known.clear()
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
-
-    def _learn(self, unseen: set[bytes]) -> None:
-        known, model, rest = self.known, self.tokenizer.model, []
-        for word in unseen:
-            stem, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
-            if not stem.isalpha():  # anything but ASCII letters takes the whole way
-                rest.append(word)
-                continue
-            ids = known.get(stem) if mark else None
-            if ids is None:
-                ids = b"".join(t.id.to_bytes(4, "little") for t in model.tokenize(stem.lower().decode()))
-                known[stem] = ids
-            if mark:
-                known[word] = ids + self._whole([mark])[0]
-        for at in range(0, len(rest), 1000):
-            part = rest[at:at + 1000]
-            known.update(zip(part, self._whole(part)))
-
-    def _whole(self, parts: list[bytes]) -> list[bytes]:
-        if len(parts) == 1 and parts[0] in self.known:
-            return [self.known[parts[0]]]
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-        ids = [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
-        if len(parts) == 1:
-            self.known[parts[0]] = ids[0]
-        return ids
+        """The ids of each text."""
+        if len(self) > CACHED:
+            self.clear()
+        collecting = gc.isenabled()
+        gc.disable()  # millions of small objects, none of them in cycles
+        try:
+            return [b"".join(map(self.__getitem__, t.encode("utf-8", "replace").lower().split())) for t in texts]
+        finally:
+            if collecting:
+                gc.enable()
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str) -> WordIds:
     """The tokenizer of this process."""
-    return WordTokenizer(path)
+    return WordIds(path)
