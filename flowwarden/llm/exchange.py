@@ -35,6 +35,17 @@ def column(frame: pd.DataFrame, name: str, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(frame[name]), dtype)
 
 
+def by_owner(frames: Iterator[pd.DataFrame], owner: str, types: dict[str, type]) -> Iterator[pd.DataFrame]:
+    """One row per owner (``c0`` of packed rows) with its entries of the other columns, named and typed."""
+    rows = pd.concat([pd.DataFrame(columns=["c0", "c1", "c2"]), *frames])
+    ids = column(rows, "c0", np.int64)
+    order = np.argsort(ids, kind="stable")
+    own, first = np.unique(ids[order], return_index=True)
+    edges = [*first.tolist(), len(order)]
+    data = {name: column(rows, f"c{k}", kind)[order] for k, (name, kind) in enumerate(types.items(), 1)}
+    yield pd.DataFrame({owner: own} | {n: [v[a:b].tobytes() for a, b in zip(edges, edges[1:])] for n, v in data.items()})
+
+
 def bucket_count(spark: SparkSession) -> int:
     """Several buckets for each shuffle partition, so that partitions come out even."""
     return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -58,6 +58,7 @@ class FMIndex:
             later = np.concatenate([rank[step:], np.zeros(min(step, len(rank)), np.int64)])
             _, rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + later, return_inverse=True)
             known += step
+        self.rank = rank  # equal where ``depth`` symbols are equal
         self.order = np.argsort(rank, kind="stable")
         largest = int(sequence.max(initial=0))
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(sequence, minlength=largest + 1))])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.fmindex import FMIndex
-from flowwarden.llm.exchange import PACKED, bucket_count, by_bucket, column, portions
+from flowwarden.llm.exchange import PACKED, bucket_count, by_bucket, by_owner, column, portions
 from flowwarden.llm.text import WordHashes, words
 
 RUN = 6                #: words whose hash can be an anchor
@@ -97,32 +97,27 @@ def _anchor_tasks(window: int, buckets: int):
         anchors = np.concatenate([anchors[answered], column(known, "c0", np.uint64)])
         ids = np.concatenate([ids[answered], column(known, "c1", np.int64)])
         crowded = np.concatenate([total[answered], column(known, "c2", np.int64)]) > CROWDED
-        order = np.argsort(ids, kind="stable")
-        own, first = np.unique(ids[order], return_index=True)
-        edges = [*first.tolist(), len(order)]
-        parts = [order[a:b] for a, b in zip(edges, edges[1:])]
-        yield pd.DataFrame({"doc_id": own, "anchors": [anchors[p].tobytes() for p in parts],
-                            "crowded": [anchors[p[crowded[p]]].tobytes() for p in parts]})
+        yield by_bucket(ids.astype(np.uint64) % np.uint64(buckets), KNOWN, ids, anchors, crowded)
 
     return ask, answer
 
 
 def _passage_tasks(window: int, buckets: int):
-    def marked(found: Windows, lists: pd.Series) -> np.ndarray:
-        """Windows whose anchor is in their document's list."""
-        lists = [np.frombuffer(b"".join(x), np.uint64) if x is not None else np.empty(0, np.uint64) for x in lists]
-        number = np.repeat(np.arange(len(lists)), [len(x) for x in lists]).astype(np.uint64)
-        return np.isin(_mix(found.anchors + found.documents.astype(np.uint64) * _FACTOR),
-                       _mix(np.concatenate([np.empty(0, np.uint64), *lists]) + number * _FACTOR))
+    def marked(found: Windows, part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Windows whose anchor is in their document's list, and those whose anchor is crowded."""
+        number = np.repeat(np.arange(len(part)), part["anchors"].str.len() // 8).astype(np.uint64)
+        listed = _mix(column(part, "anchors", np.uint64) + number * _FACTOR)
+        own = _mix(found.anchors + found.documents.astype(np.uint64) * _FACTOR)
+        return np.isin(own, listed), np.isin(own, listed[column(part, "crowded", bool)])
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for frame in frames:
             for part in portions(frame[frame["anchors"].notna()]):
                 found = Windows([words(t) for t in part["text"]], hashes, window)
-                kept = marked(found, part["anchors"])
+                kept, crowded = marked(found, part)
                 whole = _run_hashes(found.hashes, window)[found.places]
-                keys = np.where(marked(found, part["crowded"]), whole, found.anchors)[kept]
+                keys = np.where(crowded, whole, found.anchors)[kept]
                 places, documents, whole = found.places[kept], found.documents[kept], whole[kept]
                 if not len(places):
                     continue
@@ -161,10 +156,7 @@ def _passage_tasks(window: int, buckets: int):
         found = repeated_windows(*(column(passages, c, d) for c, d in
                                    (("c0", np.int64), ("c1", np.int64), ("c2", np.int64), ("c3", np.uint64))), window)
         ids, starts, ends = (np.concatenate([column(repeats, c, np.int64), own]) for c, own in zip(("c0", "c1", "c2"), found))
-        order = np.argsort(ids, kind="stable")
-        own, first = np.unique(ids[order], return_index=True)
-        spans = np.column_stack([starts, ends])[order]
-        yield pd.DataFrame({"doc_id": own, "spans": [spans[a:b].tobytes() for a, b in zip(first, [*first[1:], len(order)])]})
+        yield by_bucket(ids.astype(np.uint64) % np.uint64(buckets), REPEATS, ids, starts, ends)
 
     return send, search
 
@@ -184,7 +176,8 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, t
     sequence[inner < lengths[passage]] = np.unique(text, return_inverse=True)[1] + 1
     index = FMIndex(sequence, window)
     windows = np.flatnonzero(inner <= lengths[passage] - window)
-    low, high = index.matches(sequence, windows, window)
+    _, first, place = np.unique(index.rank[windows], return_index=True, return_inverse=True)
+    low, high = (found[place] for found in index.matches(sequence, windows[first], window))  # equal windows are searched once
     several = high - low > 1
     windows, low, high = windows[several], low[several], high[several]
     if not len(windows):
@@ -215,24 +208,25 @@ def remove_repeats(documents: DataFrame, window: int = 13, text: str = "text", k
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     ask, answer = _anchor_tasks(window, buckets)
     answers = (rows.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(ask, PACKED).repartition("bucket")
-               .mapInPandas(answer, "doc_id long, anchors binary, crowded binary")
-               .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"), F.collect_list("crowded").alias("crowded")))
+               .mapInPandas(answer, PACKED).repartition("bucket")
+               .mapInPandas(lambda frames: by_owner(frames, "doc_id", {"anchors": np.uint64, "crowded": bool}),
+                            "doc_id long, anchors binary, crowded binary"))
     send, search = _passage_tasks(window, buckets)
     spans = (rows.join(answers, "doc_id", "left").mapInPandas(send, PACKED).repartition("bucket")
-             .mapInPandas(search, "doc_id long, spans binary")
-             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+             .mapInPandas(search, PACKED).repartition("bucket")
+             .mapInPandas(lambda frames: by_owner(frames, "doc_id", {"starts": np.int64, "ends": np.int64}),
+                          "doc_id long, starts binary, ends binary"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for value, found in zip(frame["text"], frame["spans"]):
+            for value, starts, ends in zip(frame["text"], frame["starts"], frame["ends"]):
                 parts = words(value)
                 total = len(parts)
-                if found is not None:
+                if starts is not None:
                     steps = np.zeros(total + 1, np.int32)
-                    edges = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2)
-                    np.add.at(steps, edges[:, 0], 1)
-                    np.add.at(steps, edges[:, 1], -1)
+                    np.add.at(steps, np.frombuffer(starts, np.int64), 1)
+                    np.add.at(steps, np.frombuffer(ends, np.int64), -1)
                     parts = [parts[k] for k in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
                 out.append((total, total - len(parts), b" ".join(parts).decode()))
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept"]).assign(doc_id=frame["doc_id"].astype("Int64").to_numpy())
