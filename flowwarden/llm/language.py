@@ -108,7 +108,8 @@ def fit_languages(documents: DataFrame, text: str = "text", lang: str = "lang",
             for name in frame["lang"].unique():
                 total = vectors[(frame["lang"] == name).to_numpy()].sum(axis=0, dtype=np.float64)
                 sums[name] = sums.get(name, 0) + total
-        yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
     sums: dict[str, np.ndarray] = {}
     for row in known.select("lang", "text").repartition(12).mapInPandas(

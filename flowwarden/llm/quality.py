@@ -96,8 +96,9 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"stats": [statistics(t) for t in texts(frame)],
-                                "label": frame["label"].astype(float), "apart": frame["apart"]})
+            if len(frame):
+                yield pd.DataFrame({"stats": [statistics(t) for t in texts(frame)],
+                                    "label": frame["label"].astype(float), "apart": frame["apart"]})
 
     measured = rows.repartition(TASKS).mapInPandas(
         measure, "stats array<double>, label double, apart boolean").persist()

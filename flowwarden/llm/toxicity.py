@@ -167,7 +167,10 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
                             "transitions": [m.transitions.ravel().tolist()], "document": [m.document.tolist()]})
 
     fitted = rows.repartition(1).mapInPandas(
-        fit, "words array<binary>, emissions array<double>, transitions array<double>, document array<double>").collect()[0]
+        fit, "words array<binary>, emissions array<double>, transitions array<double>, document array<double>").collect()
+    if not fitted:  # no labelled documents
+        return train([], np.empty(0))
+    fitted = fitted[0]
     return ToxicityModel({bytes(w): k + 1 for k, w in enumerate(fitted["words"])}, np.array(fitted["emissions"]),
                          np.array(fitted["transitions"]).reshape(2, 2), np.array(fitted["document"]))
 
