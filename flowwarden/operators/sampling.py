@@ -9,7 +9,8 @@ class holding most rows is still spread over many tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,64 +34,56 @@ def _rank_within(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[st
     return ranked.withColumnRenamed(f"{_ONE}_cum", "__fw_rank").drop(_ONE, _H)
 
 
-def class_quotas(counts: DataFrame, label_col: str, target) -> DataFrame:
-    """Largest-remainder quotas summing to ``target`` (a Column over total ``rows``).
+def class_quotas(counts: dict, target: int) -> dict:
+    """Largest-remainder quotas per class that sum to ``target``; ties go to the smaller class name.
 
-    ``counts`` has one row per class (``label_col``, ``n``). Adds ``rows``, ``target``,
-    ``quota`` and ``stratified`` (every class has at least 2 rows). The class table is
-    tiny, so its windows run in one task.
+    Whole numbers throughout, so quotas are exact for any number of rows.
     """
-    everyone = Window.partitionBy()
-    q = counts.withColumn("rows", F.sum("n").over(everyone))
-    q = q.withColumn("target", target.cast("long"))
-    q = q.withColumn("stratified", F.min("n").over(everyone) >= 2)
-    exact = F.col("target") * F.col("n") / F.col("rows")
-    q = q.withColumn("base", F.floor(exact).cast("long")).withColumn("rem", exact - F.floor(exact))
-    q = q.withColumn("extra", F.col("target") - F.sum("base").over(everyone))
-    order = Window.orderBy(F.col("rem").desc(), F.col(label_col).asc())
-    q = q.withColumn("quota", F.col("base") + F.when(F.row_number().over(order) <= F.col("extra"), 1).otherwise(0))
-    return q.select(label_col, "n", "rows", "target", "quota", "stratified")
+    rows = sum(counts.values())
+    quotas = {c: target * n // rows for c, n in counts.items()}
+    by_remainder = sorted(counts, key=lambda c: (-(target * counts[c] % rows), c is not None, c or ""))
+    for c in by_remainder[:target - sum(quotas.values())]:
+        quotas[c] += 1
+    return quotas
 
 
 def stratified_split(df: DataFrame, label_col: str, key_cols: Sequence[str], test_fraction: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Add ``split`` ('train'/'test'): exactly ceil(fraction x rows) test rows with per-class quotas
     (largest remainder), or without regard to class when some class has fewer than 2 rows."""
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-    quotas = class_quotas(counts, label_col, F.ceil(F.col("rows") * F.lit(test_fraction)))
-    return _take(df, label_col, key_cols, quotas, seed, "split", "test", "train")
-
-
-def _take(df, label_col, key_cols, quotas, seed, out_col, hit, miss):
-    """Mark rows ranked within their class quota (or within the overall target when the
-    quotas are not stratified). The quota table has one row per class; it is collected,
-    so its size is known before it is broadcast back."""
-    rows = quotas.collect()
-    stratified = all(r["stratified"] for r in rows) if rows else False
-    if not stratified:
-        target = int(rows[0]["target"]) if rows else 0
-        ranked = _rank_within(df, [], key_cols, seed)
-        chosen = F.col("__fw_rank") <= F.lit(target)
-        return ranked.withColumn(out_col, F.when(chosen, F.lit(hit)).otherwise(F.lit(miss))).drop("__fw_rank")
-    spark = df.sparkSession
-    field = df.schema[label_col].dataType.simpleString()
-    q = spark.createDataFrame([(r[label_col], int(r["quota"])) for r in rows],
-                              f"__fw_label {field}, __fw_quota long")
-    ranked = _rank_within(df, [label_col], key_cols, seed)
-    joined = ranked.join(F.broadcast(q), on=ranked[label_col].eqNullSafe(q["__fw_label"]), how="left")
-    chosen = F.col("__fw_rank") <= F.col("__fw_quota")
-    return joined.withColumn(out_col, F.when(chosen, F.lit(hit)).otherwise(F.lit(miss))).drop(
-        "__fw_rank", "__fw_quota", "__fw_label")
+    share = Fraction(str(test_fraction))
+    chosen = _chosen(df, label_col, key_cols, lambda rows: math.ceil(share * rows), seed)
+    return df.withColumn("split", F.when(chosen, F.lit("test")).otherwise(F.lit("train")))
+
+
+def _chosen(df: DataFrame, label_col: str, key_cols: Sequence[str], target: Callable[[int], int], seed: int):
+    """Condition that picks ``target(rows)`` rows by seeded hash, with a quota for every class.
+
+    Only key, class and hash are ranked. Each class's last picked hash comes back to the driver (one
+    row per class), and all other rows are compared with it where they are.
+    """
+    counts = {r[0]: int(r[1]) for r in df.groupBy(label_col).count().collect()}
+    wanted = target(sum(counts.values()))
+    order = lambda: F.struct(seeded_hash(key_cols, seed).alias("h"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(key_cols)])
+    stratified = min(counts.values(), default=0) >= 2
+    quotas = class_quotas(counts, wanted) if stratified else {None: wanted}
+    groups = [label_col] if stratified else []
+    ranked = _rank_within(df.select(*dict.fromkeys([label_col, *key_cols])), groups, key_cols, seed)
+    label = F.col(label_col) if stratified else F.lit(None)
+    last = F.lit(False)
+    for c, quota in quotas.items():
+        last = last | (label.eqNullSafe(F.lit(c)) & (F.col("__fw_rank") == quota))
+    chosen = F.lit(False)
+    for row in ranked.filter(last).select(label.alias("c"), order().alias("o")).distinct().collect():
+        bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row["o"], ranked.select(order().alias("o")).schema["o"].dataType)])
+        chosen = chosen | (label.eqNullSafe(F.lit(row["c"])) & (order() <= bound))
+    return chosen
 
 
 def stratified_cap(df: DataFrame, label_col: str, key_cols: Sequence[str], max_rows: int = 100_000,
                    seed: int = 42) -> DataFrame:
     """A class-proportional sample of exactly ``max_rows`` rows; smaller inputs pass unchanged."""
-    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
-    quotas = class_quotas(counts, label_col, F.least(F.lit(max_rows), F.col("rows")))
-    picked = _take(df, label_col, key_cols, quotas, seed, "__fw_pick", True, False)
-    # An input no larger than max_rows gets quotas equal to the class sizes, so all rows pass.
-    return picked.filter("__fw_pick").drop("__fw_pick")
+    return df.filter(_chosen(df, label_col, key_cols, lambda rows: min(max_rows, rows), seed))
 
 
 def class_preserving_sample(df: DataFrame, class_col: str, key_cols: Sequence[str], n: int = 1000,
