@@ -1,10 +1,9 @@
 """Density clustering of alert embeddings.
 
-* :func:`density_clusters` -- whole-table DBSCAN: identical points are merged into
-  weights, candidate neighbours come from a grid of side ``eps`` (an exact filter then
-  keeps pairs within ``eps``; projection never increases distance, so no neighbour is
-  lost), and connected components are found by iterated min-label joins with
-  checkpoints that cut the lineage.
+* :func:`density_clusters` -- exact DBSCAN of whole tables on a grid whose cells are so
+  small that all points of one cell are neighbours. Clusters are connected cells, so no
+  list of point pairs is written. The number of cells around a cell grows quickly with the
+  dimensions; it is meant for up to about five.
 * :func:`hierarchical_density_clusters` -- HDBSCAN (excess-of-mass selection) run per
   bounded batch in an Arrow-batched pandas function; batches larger than the limit are
   split in time order, and cluster ids are made unique across batches.
@@ -12,68 +11,117 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowwarden.operators.components import connected_components
 from flowwarden.operators.ordered import running_totals
 from flowwarden.session import checkpoint
 
 
-def density_clusters(points: DataFrame, id_col: str = "alert_id", emb_col: str = "embedding", eps: float = 1.5,
-                     min_points: int = 2, max_rounds: int = 100) -> DataFrame:
-    """(id, cluster_id, is_core): DBSCAN with ids ordered by each cluster's smallest core id."""
-    dims = points.select(F.max(F.size(emb_col))).first()[0] or 0
-    base = points.select(F.col(id_col).alias("id"), F.col(emb_col).alias("e"))
-    # Identical points: one node with a weight and its smallest id.
-    nodes = base.groupBy("e").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("node"))
-    nodes = nodes.withColumn("cell", F.transform("e", lambda v: F.floor(v / eps).cast("long")))
-    offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=max(dims, 1))]
-    spark = points.sparkSession
-    off = spark.createDataFrame([(o,) for o in offsets], "o array<long>")
-    probes = nodes.select("node", "e", "w", "cell").join(F.broadcast(off)).select(
-        "node", "e", "w", F.zip_with("cell", "o", lambda a, b: a + b).alias("cell"))
-    other = nodes.select(F.col("node").alias("node2"), F.col("e").alias("e2"), F.col("w").alias("w2"), "cell")
-    dist2 = F.aggregate(F.zip_with("e", "e2", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda x, y: x + y)
-    pairs = probes.join(other, on="cell").filter((F.col("node") != F.col("node2")) & (dist2 <= eps * eps)).select(
-        "node", "node2", "w2")
+def _distance2(a: Column, b: Column, dims: int) -> Column:
+    """Squared distance of two points."""
+    return sum(((a[i] - b[i]) * (a[i] - b[i]) for i in range(dims)), F.lit(0.0))
+
+
+def _gap2(point: Column, low: Column, high: Column, dims: int) -> Column:
+    """Squared distance from a point to the box between corners ``low`` and ``high``."""
+    gaps = [F.greatest(low[i] - point[i], point[i] - high[i], F.lit(0.0)) for i in range(dims)]
+    return sum((g * g for g in gaps), F.lit(0.0))
+
+
+def _linked_cells(core: DataFrame, near: DataFrame, eps: float, dims: int) -> DataFrame:
+    """(label, root): each core cell with the smallest core id that it is connected to.
+
+    ``core`` holds core points (label, cell, group, e), ``label`` being the smallest core id of
+    the cell. Two cells touch if any two of their core points lie within ``eps``. Most touching
+    cells show it by one near pair: the point of one cell closest to the other cell's box, and
+    that point's closest partner. Only cells still apart after that are compared point by point.
+    """
+    corners = [F.array(*[f(F.col("e")[i]) for i in range(dims)]).alias(n) for n, f in (("low", F.min), ("high", F.max))]
+    boxes = core.groupBy("group", "cell", "label").agg(*corners)
+    pairs = near.filter("cell < cell2").join(boxes.withColumnsRenamed({"label": "a", "low": "low_a", "high": "high_a"}),
+                                             ["group", "cell"]) \
+        .join(boxes.withColumnsRenamed({"cell": "cell2", "label": "b", "low": "low_b", "high": "high_b"}),
+              ["group", "cell2"]).select("a", "b", "low_a", "high_a", "low_b", "high_b")
     pairs = checkpoint(pairs)
-    weight = nodes.select("node", "w").join(pairs.groupBy("node").agg(F.sum("w2").alias("nw")), on="node", how="left")
-    core = weight.select("node", (F.col("w") + F.coalesce("nw", F.lit(0)) >= min_points).alias("is_core"))
-    core = checkpoint(core)
-    core_ids = core.filter("is_core").select("node")
-    edges = pairs.join(core_ids, on="node").join(core_ids.withColumnRenamed("node", "node2"), on="node2").select(
-        "node", "node2")
-    edges = checkpoint(edges)
-    labels = core_ids.withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        best = edges.join(labels.withColumnRenamed("node", "node2").withColumnRenamed("label", "l2"), on="node2") \
-            .groupBy("node").agg(F.min("l2").alias("l2"))
-        new = labels.join(best, on="node", how="left").select(
-            "node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        new = checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), on="node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    # Cluster ids 0, 1, 2, ... ordered by each cluster's smallest core id (its label).
-    distinct_labels = labels.select("label").distinct().withColumn("one", F.lit(1).cast("long")).withColumn(
-        "g", F.lit(0))
-    ranked = running_totals(distinct_labels, ["g"], "label", ["one"]).select(
-        "label", (F.col("one_cum") - 1).cast("int").alias("cluster_id"))
-    core_cluster = labels.join(ranked, on="label").select("node", "cluster_id")
-    border = pairs.join(core.filter(~F.col("is_core")).select("node"), on="node") \
-        .join(core_cluster.withColumnRenamed("node", "node2"), on="node2") \
-        .groupBy("node").agg(F.min("cluster_id").alias("border_cluster"))
-    node_out = core.join(core_cluster, on="node", how="left").join(border, on="node", how="left").select(
-        "node", "is_core", F.coalesce("cluster_id", "border_cluster", F.lit(-1)).cast("int").alias("cluster_id"))
-    mapping = base.join(nodes.select("e", "node"), on="e")
-    return mapping.join(node_out, on="node").select(F.col("id").alias(id_col), "cluster_id", "is_core")
+    points = core.select("label", "e")
+    # Grouping by one struct makes Spark shuffle partial results, so a crowded cell can be split.
+    pair = F.struct("a", "b").alias("pair")
+    closest = pairs.join(points.withColumnRenamed("label", "a"), "a").groupBy(pair).agg(
+        F.min_by("e", _gap2(F.col("e"), F.col("low_b"), F.col("high_b"), dims)).alias("witness"))
+    touching = closest.select("pair.*", "witness").join(points.withColumnRenamed("label", "b"), "b").groupBy(pair).agg(
+        F.min(_distance2(F.col("witness"), F.col("e"), dims)).alias("d2")).filter(F.col("d2") <= eps * eps)
+    touching = checkpoint(touching.select("pair.*"))
+    roots = checkpoint(connected_components(touching))
+
+    root_a, root_b = (roots.select(F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
+    apart = pairs.join(root_a, "a", "left").join(root_b, "b", "left").filter(
+        F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
+    left = apart.join(points.withColumnRenamed("label", "a"), "a").filter(
+        _gap2(F.col("e"), F.col("low_b"), F.col("high_b"), dims) <= eps * eps)
+    right = points.select(F.col("label").alias("b"), F.col("e").alias("e2"))
+    late = left.join(right, "b").filter(_distance2(F.col("e"), F.col("e2"), dims) <= eps * eps)
+    late = checkpoint(late.select("a", "b").distinct())
+    if not late.isEmpty():
+        roots = checkpoint(connected_components(touching.union(late)))
+    return core.select("label").distinct().join(roots.withColumnRenamed("node", "label"), "label", "left").select(
+        "label", F.coalesce("root", "label").alias("root"))
+
+
+def density_clusters(points: DataFrame, id_col: str = "alert_id", emb_col: str = "embedding", eps: float = 1.5,
+                     min_points: int = 2, group_cols: list[str] | None = None) -> DataFrame:
+    """(id, cluster_id, is_core): DBSCAN with ids ordered by group and each cluster's smallest core id.
+
+    Points of different groups never meet. Ids must be unique; an empty table gives no rows.
+    """
+    group = F.struct(*(group_cols or [])) if group_cols else F.lit(0)
+    base = checkpoint(points.select(F.col(id_col).alias("id"), group.alias("group"), F.col(emb_col).alias("e")))
+    dims = base.agg(F.max(F.size("e"))).first()[0] or 1
+    side, reach = eps / math.sqrt(dims), math.ceil(math.sqrt(dims))
+    base = base.withColumn("e", F.concat("e", F.array_repeat(F.lit(0.0), F.lit(dims) - F.size("e")))).withColumn(
+        "cell", F.transform("e", lambda v: F.floor(v / side)))
+    cells = checkpoint(base.groupBy("group", "cell").agg(F.count(F.lit(1)).alias("n")))
+    around = cells
+    for i in range(dims):
+        here = F.col("cell")[i]
+        around = around.withColumn(f"c{i}", F.explode(F.sequence(here - reach, here + reach)))
+    around = around.select("group", "cell", F.array(*[f"c{i}" for i in range(dims)]).alias("cell2"))
+    near = checkpoint(around.join(cells.select("group", F.col("cell").alias("cell2")), ["group", "cell2"]))
+
+    # All points of a cell lie within eps of each other, so only thinly filled cells need counting.
+    others = base.select("group", F.col("cell").alias("cell2"), F.col("e").alias("e2"), F.col("id").alias("id2"))
+    close = _distance2(F.col("e"), F.col("e2"), dims) <= eps * eps
+    thin = base.join(cells.filter(F.col("n") < min_points), ["group", "cell"])
+    counted = thin.join(near, ["group", "cell"]).join(others, ["group", "cell2"]).filter(
+        close | (F.col("cell") == F.col("cell2"))).groupBy("id").agg(F.count(F.lit(1)).alias("around"))
+    marked = base.join(counted, "id", "left").withColumn(
+        "is_core", F.coalesce(F.col("around") >= min_points, F.lit(True))).drop("around")
+    marked = checkpoint(marked)
+
+    labels = marked.filter("is_core").groupBy("group", "cell").agg(F.min("id").alias("label"))
+    core = checkpoint(marked.filter("is_core").join(labels, ["group", "cell"]))
+    roots = _linked_cells(core, near, eps, dims)
+    found = labels.join(roots, "label").select("group", "cell", F.struct("group", "root").alias("cluster"))
+    found = checkpoint(found)
+    numbered = running_totals(found.select(F.lit(0).alias("all"), "cluster", F.lit(1).cast("long").alias("one"))
+                              .distinct(), ["all"], "cluster", ["one"]).select(
+        "cluster", (F.col("one_cum") - 1).cast("int").alias("cluster_id"))
+    clusters = checkpoint(found.join(numbered, "cluster").select("group", "cell", "cluster_id"))
+    inner = marked.filter("is_core").join(clusters, ["group", "cell"]).select("id", "cluster_id", "is_core")
+    core_points = others.join(core.select(F.col("id").alias("id2")), "id2").join(
+        clusters.withColumnRenamed("cell", "cell2"), ["group", "cell2"])
+    outer = marked.filter("not is_core")
+    border = outer.join(near, ["group", "cell"]).join(core_points, ["group", "cell2"]).filter(
+        close | (F.col("cell") == F.col("cell2"))).groupBy("id").agg(F.min("cluster_id").alias("cluster_id"))
+    outer = outer.select("id", "is_core").join(border, "id", "left").select(
+        "id", F.coalesce("cluster_id", F.lit(-1)).alias("cluster_id"), "is_core")
+    return inner.union(outer).withColumnRenamed("id", id_col)
 
 
 def _hdbscan(x: np.ndarray, min_cluster_size: int = 5, min_samples: int | None = None) -> np.ndarray:

@@ -33,7 +33,8 @@ def embed(df: DataFrame, feature_cols: list[str], group_cols: list[str] | None =
     moments = work.groupBy(*gkey).agg(F.count(F.lit(1)).alias("__n"), *[
         F.avg(f"__x{i}").alias(f"__m{i}") for i in range(d)], *[F.stddev_pop(f"__x{i}").alias(f"__s{i}")
                                                                  for i in range(d)])
-    work = work.join(moments, on=gkey)
+    # Without groups there is one row of statistics.
+    work = work.join(moments if group_cols else F.broadcast(moments), on=gkey)
     work = work.withColumns({f"__z{i}": (F.col(f"__x{i}") - F.col(f"__m{i}")) / F.when(
         F.col(f"__s{i}") > 0, F.col(f"__s{i}")).otherwise(F.lit(1.0)) for i in range(d)})
     cov = work.groupBy(*gkey).agg(F.first("__n").alias("n"), *[
@@ -59,7 +60,7 @@ def embed(df: DataFrame, feature_cols: list[str], group_cols: list[str] | None =
         return pd.DataFrame(out, columns=[*gkey, "k", "components", "variance"])
 
     comps = cov.groupBy(*gkey).applyInPandas(decompose, comp_schema)
-    work = work.join(comps, on=gkey)
+    work = work.join(comps if group_cols else F.broadcast(comps), on=gkey)
     z = F.array(*[F.col(f"__z{i}") for i in range(d)])
     scores = F.transform(F.col("components"), lambda v: F.aggregate(
         F.zip_with(v, z, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t))

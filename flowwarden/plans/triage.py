@@ -10,7 +10,7 @@ from flowwarden.functions.timeparse import DEFAULT_AS_OF
 from flowwarden.operators import clustering, embedding, live, windows
 from flowwarden.operators.store import with_event_time
 from flowwarden.plans.alerts import DEDUP_KEYS, coverage, load_current_alerts, mean_words, preservation, represented
-from flowwarden.session import checkpoint, output_dir
+from flowwarden.session import checkpoint, fresh_dir
 from flowwarden.sources.catalog import read_table
 
 EMBED_FEATURES = ["flow_packets_s", "syn_count", "confidence", "risk_score"]
@@ -43,22 +43,9 @@ def hierarchical_density_clusters(spark: SparkSession, data_dir: str, min_cluste
 def clustered_and_suppressed(alerts: DataFrame, eps: float = 1.5, min_points: int = 2,
                              window_minutes: float = 5.0, group_cols: list[str] | None = None) -> DataFrame:
     """Embed (per group), density-cluster, then keep one representative per cluster window."""
-    emb = embedding.embed(alerts, EMBED_FEATURES, group_cols)
-    if group_cols:
-        emb = emb.withColumn("__cid", F.concat_ws("|", *[F.col(c).cast("string") for c in group_cols],
-                                                  F.col("alert_id")))
-        emb_for = emb.select(F.col("__cid").alias("alert_id"), "embedding")
-    else:
-        emb_for = emb.select("alert_id", "embedding")
-    # Clusters never span groups: the group is part of every clustered point's identity and
-    # groups are embedded separately; distance across groups is still Euclidean on the embedding.
-    labels = clustering.density_clusters(emb_for, eps=eps, min_points=min_points)
-    if group_cols:
-        labels = labels.withColumnRenamed("alert_id", "__cid")
-        out = emb.join(labels, on="__cid").drop("__cid")
-    else:
-        out = emb.join(labels, on="alert_id")
-    out = out.drop("cluster_id_old") if "cluster_id_old" in out.columns else out
+    emb = checkpoint(embedding.embed(alerts, EMBED_FEATURES, group_cols))
+    labels = clustering.density_clusters(emb, eps=eps, min_points=min_points, group_cols=group_cols)
+    out = emb.join(labels, on="alert_id")
     marked = windows.cluster_representatives(out, window_minutes=window_minutes)
     return marked.drop("__cluster")
 
@@ -70,8 +57,8 @@ def cluster_and_suppress(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     marked = clustered_and_suppressed(cur)
     out = marked.select("alert_id", "cluster_id", "cluster_x", "cluster_y", "is_suppressed", "cluster_size",
                         F.col("merged_ids").alias("merged_alert_ids"))
-    path = out_dir or output_dir(spark, "cluster_marks")
-    out.write.mode("overwrite").parquet(path)
+    path = out_dir or fresh_dir(spark, "cluster_marks")
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -90,7 +77,6 @@ def _pipeline(alerts: DataFrame, scenario: str) -> DataFrame:
     else:
         rows = rows.withColumn("merged_ids", F.array("alert_id"))
     if dedup:
-        base_cols = [c for c in rows.columns if c not in DEDUP_KEYS]
         lineage = rows.select("alert_id", F.col("merged_ids").alias("__lineage"))
         collapsed = windows.collapse_duplicates(rows.drop("merged_ids"), DEDUP_KEYS)
         # Merge the members' own lineage so cluster merges survive collapsing.
@@ -100,7 +86,6 @@ def _pipeline(alerts: DataFrame, scenario: str) -> DataFrame:
                                                    lambda s: s["__lineage"]))).alias("merged_ids"))
         rows = collapsed.drop("merged_ids").join(merged, collapsed["alert_id"] == merged["__survivor"]).drop(
             "__survivor")
-        del base_cols
     return rows
 
 
@@ -141,7 +126,7 @@ def backtest_triage(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     """Replay the labelled store through clustering and collapsing; score each incident."""
     before = with_event_time(load_current_alerts(spark, data_dir), as_of).drop(
         "cluster_id", "cluster_x", "cluster_y").persist()
-    after = _pipeline(before, "full_pipeline").persist()
+    after = checkpoint(_pipeline(before, "full_pipeline"))
     kept_ids = represented(after).withColumn("__kept", F.lit(True))
     from flowwarden.functions.labels import is_attack_text
     from flowwarden.functions.text import word_count
