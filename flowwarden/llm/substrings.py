@@ -59,7 +59,7 @@ class Windows:
         self.places, self.documents, self.anchors = inside, owner[inside], anchors[inside]
 
 
-ASKED, SHARED, KNOWN = 0, 1, 2   # an anchor of one document; of several in one task; and the answer for those
+ASKED, SHARED, KNOWN = 0, 1, 2   # an anchor of a document; of a crowd in one portion; and the answer for a document
 PASSAGES, REPEATS = 0, 1         # passages to search; and places known to repeat an earlier document
 
 
@@ -78,25 +78,25 @@ def _anchor_tasks(window: int, buckets: int):
                 new[1:] = (anchors[1:] != anchors[:-1]) | (ids[1:] != ids[:-1])
                 anchors, ids = anchors[new], ids[new]
                 own, first, count = np.unique(anchors, return_index=True, return_counts=True)
-                alone = np.repeat(count == 1, count)
-                yield by_bucket(anchors[alone] % np.uint64(buckets), ASKED, anchors[alone], ids[alone])
-                several = count > 1
-                yield by_bucket(own[several] % np.uint64(buckets), SHARED, own[several], count[several])
-                crowd = np.repeat(count, count)[~alone]
-                yield by_bucket(ids[~alone].astype(np.uint64) % np.uint64(buckets), KNOWN, anchors[~alone], ids[~alone], crowd)
+                # a crowd within the portion needs no answer, so an anchor's task gets few documents from each portion
+                crowd = count > CROWDED
+                yield by_bucket(own[crowd] % np.uint64(buckets), SHARED, own[crowd])
+                sure = np.repeat(crowd, count)
+                yield by_bucket(anchors[~sure] % np.uint64(buckets), ASKED, anchors[~sure], ids[~sure])
+                yield by_bucket(ids[sure].astype(np.uint64) % np.uint64(buckets), KNOWN, anchors[sure], ids[sure])
 
     def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"kind": [], "c0": [], "c1": [], "c2": []}), *frames])
+        rows = pd.concat([pd.DataFrame({"kind": [], "c0": [], "c1": []}), *frames])
         asked, shared, known = (rows[rows["kind"] == k] for k in (ASKED, SHARED, KNOWN))
         anchors, ids = column(asked, "c0", np.uint64), column(asked, "c1", np.int64)
-        others = column(shared, "c0", np.uint64)
-        every, place = np.unique(np.concatenate([anchors, others]), return_inverse=True)
-        total = np.bincount(place, weights=np.concatenate([np.ones(len(anchors)), column(shared, "c1", np.int64)]),
-                            minlength=len(every))[place[:len(anchors)]]
-        answered = total > 1
-        anchors = np.concatenate([anchors[answered], column(known, "c0", np.uint64)])
+        _, place, total = np.unique(anchors, return_inverse=True, return_counts=True)
+        total = total[place]
+        crowded = (total > CROWDED) | np.isin(anchors, column(shared, "c0", np.uint64))
+        answered = (total > 1) | crowded
+        sure = column(known, "c0", np.uint64)
+        anchors = np.concatenate([anchors[answered], sure])
         ids = np.concatenate([ids[answered], column(known, "c1", np.int64)])
-        crowded = np.concatenate([total[answered], column(known, "c2", np.int64)]) > CROWDED
+        crowded = np.concatenate([crowded[answered], np.ones(len(sure), bool)])
         yield by_bucket(ids.astype(np.uint64) % np.uint64(buckets), KNOWN, ids, anchors, crowded)
 
     return ask, answer

@@ -96,6 +96,23 @@ def test_repeated_passages_match_brute_force(documents, empty, texts):
     assert substrings.remove_repeats(empty).count() == 0
 
 
+def test_passages_of_many_documents_are_found_however_these_are_spread(spark):
+    passages = [prose(k, 13) for k in range(600, 610)]
+    text = lambda k: " ".join(f"{p} own{k}" for p in passages)
+    edges = [0, 1, *range(30, 301, 30)]  # the first document is alone in its partition
+    parts = [[(k, text(k)) for k in range(a, b)] for a, b in zip(edges, edges[1:])]
+    rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(lambda part: part)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        got = {r["doc_id"]: r["n_removed"] for r in substrings.remove_repeats(table).collect()}
+    finally:
+        spark.conf.set(merging, before)
+    assert got == {k: 130 if k else 0 for k in range(300)}
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark, documents, empty):
     item = prose(77, 25)
     edited = item.upper().replace(" ", ", ", 4)[:-3] + "xyz"
