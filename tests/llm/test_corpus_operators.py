@@ -141,6 +141,19 @@ def test_sequences_are_full_and_hold_every_token_once(documents, empty, texts):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_words_with_rare_white_space_and_special_tokens_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    from flowwarden.llm.tokens import WordIds, tokenizer_path
+
+    # made-up texts with special tokens written out, hard spaces and control characters
+    odd = ["a\u00a0b", "\u00a0", "10\u00a0%, caf\u00e9\u00a0\u00bd", "a\u0085b", "a\u3000b\u2009c", "x\x1cy \x00 1\x7f",
+           "end<|endoftext|>Start <|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext|><|endoftext|>\u00a0!"]
+    whole = Tokenizer.from_file(tokenizer_path())
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(tokenizer_path()).encode(odd)]
+    assert got == [whole.encode(t, add_special_tokens=False).ids for t in odd]
+
+
 def test_uncut_items_get_more_windows_when_they_do_not_fit():
     packed = packing.pack_whole([60, 60, 60], capacity=100)
     assert sorted(map(len, packed)) == [1, 1, 1]
