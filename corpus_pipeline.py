@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document holds too; a document made up of them goes."""
-    cut = substrings.remove_repeats(docs, window=13).select("doc_id", F.col("kept").alias("text"))
-    return (docs.select("doc_id", "lang", "source").join(cut, "doc_id").filter("text <> ''")
+    cut = substrings.remove_repeats(docs, window=13).filter("n_removed = 0 OR kept <> ''")
+    return (docs.select("doc_id", "lang", "source").join(cut.select("doc_id", F.col("kept").alias("text")), "doc_id")
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 

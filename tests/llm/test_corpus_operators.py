@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowwarden.llm import (decontamination, language, packing, quality, scoring, similarity, simhash, substrings,
                             toxicity, warc)
 from flowwarden.session import fresh_dir
@@ -113,6 +114,14 @@ def test_passages_of_many_documents_are_found_however_these_are_spread(spark):
     assert got == {k: 130 if k else 0 for k in range(300)}
 
 
+def test_only_documents_made_up_of_repeated_passages_go(spark):
+    texts = {1: prose(1, 20), 2: prose(1, 20), 3: None, 4: "", 5: " \n", 6: f"{prose(1, 20)} more"}
+    docs = spark.createDataFrame([(k, t, "xx", "web", len(t or "")) for k, t in texts.items()],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: texts[1], 3: "", 4: "", 5: "", 6: "more"}
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark, documents, empty):
     item = prose(77, 25)
     edited = item.upper().replace(" ", ", ", 4)[:-3] + "xyz"
