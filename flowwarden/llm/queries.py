@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm import decontamination, language, packing, quality, scoring, similarity, simhash, substrings, toxicity, warc
+from flowwarden.llm import (decontamination, language, packing, phrases, quality, ranking, scoring, similarity, simhash,
+                            substrings, toxicity, warc)
 from flowwarden.llm.text import fold_of
 from flowwarden.session import fresh_dir
 from flowwarden.sources.catalog import read_table
@@ -84,3 +85,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under the attention model and under word counts."""
     scored = scoring.score_documents(read_table(spark, data_dir, "documents"), fold_of(F.col("doc_id"), 7) != 2)
     return scored.withColumn("held_out", fold_of(F.col("doc_id"), 7) == 2)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words that occur 30 times or more."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"), threshold=30, best=2000)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
