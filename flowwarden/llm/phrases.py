@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -72,14 +73,19 @@ def _phrases(words: np.ndarray, reached: np.ndarray) -> Iterator[tuple[int, np.n
         places = places[both]
 
 
-def _tasks(step: int, shards: int, threshold: int, buckets: int, reached: np.ndarray):
+@lru_cache(maxsize=1)
+def _table(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
+def _tasks(step: int, shards: int, threshold: int, buckets: int, packed: bytes):
     """Count one shard, and merge its counts with those so far."""
-    width = -(-len(reached) // buckets)
+    width = -(-(1 << SLOT_BITS) // buckets)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def counted(held: list[bytes]) -> pd.DataFrame:
             keys, starts = [], []
-            for length, _, own, since in _phrases(np.frombuffer(b"".join(held), np.uint64), reached):
+            for length, _, own, since in _phrases(np.frombuffer(b"".join(held), np.uint64), _table(packed)):
                 open_ = since + shards >= step
                 keys.append(own[open_])
                 starts.append(since[open_] * 8 + length)
@@ -109,7 +115,7 @@ def _tasks(step: int, shards: int, threshold: int, buckets: int, reached: np.nda
             totals = np.zeros(len(keys), np.int64)
             np.add.at(totals, place, column(rows, "counts", np.int64))
             often = totals >= threshold
-            own = reached[int(bucket) * width:(int(bucket) + 1) * width].copy()
+            own = _table(packed)[int(bucket) * width:(int(bucket) + 1) * width].copy()
             slots = _slots(keys[often]) - int(bucket) * width
             new = own[slots] == 0
             own[slots[new]] = step
@@ -142,21 +148,21 @@ def frequent_phrases(documents: DataFrame, threshold: int, shards: int = 3, text
     rows.mapInPandas(number, schema).write.partitionBy("shard").parquet(f"{path}/words")
     words = spark.read.schema(schema).parquet(f"{path}/words")
     buckets, reached = bucket_count(spark), np.zeros(1 << SLOT_BITS, np.uint8)
-    width = -(-len(reached) // buckets)
+    width, packed = -(-len(reached) // buckets), zlib.compress(reached.tobytes(), 1)
     state, step, last = None, 0, shards
     while step < last:
         step += 1
-        count, merge = _tasks(step, shards, threshold, buckets, reached)
+        count, merge = _tasks(step, shards, threshold, buckets, packed)
         counts = words.filter(F.col("shard") == (step - 1) % shards).select("words").mapInPandas(count, _COUNTS)
         counts = counts if state is None else counts.union(state)
         counts.repartition("bucket").mapInPandas(merge, _COUNTS).write.parquet(f"{path}/counts-{step}")
         state = spark.read.schema(_COUNTS).parquet(f"{path}/counts-{step}")
-        reached = reached.copy()
         for row in state.filter("reached IS NOT NULL").select("bucket", "reached", "grown").toLocalIterator():
             own = np.frombuffer(zlib.decompress(row["reached"]), np.uint8)
             reached[row["bucket"] * width:row["bucket"] * width + len(own)] = own
             if row["grown"]:
                 last = step + shards
+        packed = zlib.compress(reached.tobytes(), 1)
 
     def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -165,7 +171,7 @@ def frequent_phrases(documents: DataFrame, threshold: int, shards: int = 3, text
 
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Text of each phrase that may be frequent, once for each task."""
-        hashes, seen = WordHashes(), np.empty(0, np.uint64)
+        hashes, reached, seen = WordHashes(), _table(packed), np.empty(0, np.uint64)
         for frame in frames:
             for part in portions(frame):
                 for lang, own in part.groupby("lang"):

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.llm import (decontamination, language, packing, phrases, quality, ranking, scoring, similarity, simhash,
-                            substrings, toxicity, warc)
+from flowwarden.llm import (decontamination, language, minhash, packing, phrases, quality, ranking, scoring, similarity,
+                            simhash, substrings, toxicity, warc)
 from flowwarden.llm.text import fold_of
 from flowwarden.session import fresh_dir
 from flowwarden.sources.catalog import read_table
@@ -95,3 +95,8 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by their words."""
     return ranking.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate component of every document: five-word shingle sets that are 85% alike."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=5, percent=85)

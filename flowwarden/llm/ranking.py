@@ -60,7 +60,7 @@ class ImpactIndex:
         return np.where(b > a, right, left), np.maximum(a, b) * some
 
     def search(self, lists: np.ndarray, repeats: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and scores among which are the ``k`` best of at least ``least``, ties included."""
+        """Documents and scores among which are the ``k`` best of at least ``least`` (1 or more), ties included."""
         lists, repeats = lists[:, None], repeats[:, None]
         low, high = self.edges[lists], self.edges[lists + 1]
         bounds = (self.peak(low, high)[1] * repeats).sum(axis=0)
@@ -80,12 +80,12 @@ class ImpactIndex:
             scores = np.concatenate([scores, (self.impacts[np.where(inside, middle, 0)] * inside * repeats).sum(axis=0)])
             if len(scores) >= k:
                 least = max(least, int(np.partition(scores, -k)[-k]))
-                found, scores = found[scores >= least], scores[scores >= least]
+            found, scores = found[scores >= least], scores[scores >= least]
             low = np.concatenate([low[:, rest], a, middle + inside], axis=1)
             high = np.concatenate([high[:, rest], middle, b], axis=1)
             new = (self.peak(low[:, rest.sum():], high[:, rest.sum():])[1] * repeats).sum(axis=0)
             bounds = np.concatenate([bounds[rest], new])
-            open_ = bounds >= max(least, 1)
+            open_ = bounds >= least
             low, high, bounds = low[:, open_], high[:, open_], bounds[open_]
         return found, scores
 
@@ -144,8 +144,9 @@ def _rank_block(rows: DataFrame, block: dict[int, Counter], k: int) -> DataFrame
                 lengths, lists, places, times = _counted(part, vocabulary)
                 damping = 75 + 25 * lengths * documents // max(length, 1)
                 impacts = weights[lists] * (1_000_000_000 * times // (1000 * times + 12 * damping[places]))
-                held.append((part["doc_id"].to_numpy(np.int64), lists, places, impacts))
-                waiting += len(lists)
+                if len(lists):
+                    held.append((part["doc_id"].to_numpy(np.int64), lists, places, impacts))
+                    waiting += len(lists)
                 if waiting >= POSTINGS:
                     answer(held)
                     held, waiting = [], 0
