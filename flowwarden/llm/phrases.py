@@ -29,7 +29,7 @@ from flowwarden.session import fresh_dir
 
 LONGEST = 4           #: words of the longest phrase
 SLOT_BITS = 24        #: the table has two to this power slots; allow a few for each frequent phrase
-TOGETHER = 4_000_000  #: words counted at once
+TOGETHER = 2_000_000  #: words counted at once
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ENDS = bytes(46 if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _COUNTS = "bucket int, keys binary, counts binary, starts binary, reached binary, grown boolean"
@@ -61,7 +61,7 @@ def _numbers(words: list[bytes], language: str, hashes: WordHashes) -> np.ndarra
 def _phrases(words: np.ndarray, reached: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """By length: places of the phrases whose parts have reached the threshold, keys, and the scan after which they had."""
     places = np.flatnonzero(words)
-    keys, since = words[places], np.zeros(len(places), np.int64)
+    keys, since = words[places], np.zeros(len(places), np.uint8)
     for length in range(1, LONGEST + 1):
         yield length, places, keys, since
         known = reached[_slots(keys)]
@@ -86,11 +86,11 @@ def _tasks(step: int, shards: int, threshold: int, buckets: int, packed: bytes):
         def counted(held: list[bytes]) -> pd.DataFrame:
             keys, starts = [], []
             for length, _, own, since in _phrases(np.frombuffer(b"".join(held), np.uint64), _table(packed)):
-                open_ = since + shards >= step
+                open_ = since >= step - shards
                 keys.append(own[open_])
-                starts.append(since[open_] * 8 + length)
+                starts.append(since[open_] * np.uint8(8) + np.uint8(length))
             keys, first, counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-            starts = np.concatenate(starts)[first].astype(np.uint8)
+            starts = np.concatenate(starts)[first]
             own, edge = np.unique(_slots(keys) // width, return_index=True)  # keys are in order, so buckets are
             spans = list(zip(edge, [*edge[1:], len(keys)]))
             return pd.DataFrame({"bucket": own, "reached": None, "grown": False} | {
@@ -132,6 +132,7 @@ def frequent_phrases(documents: DataFrame, threshold: int, shards: int = 3, text
     """Phrases of up to four words that occur ``threshold`` times or more in a language, and word totals.
 
     The first table has ``lang``, ``phrase``, ``length`` and ``total``; the second ``lang`` and ``n``.
+    There can be up to seven shards.
     """
     spark = documents.sparkSession
     rows = documents.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
