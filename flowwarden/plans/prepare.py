@@ -12,6 +12,7 @@ from flowwarden.functions.risk import severity_level, severity_points
 from flowwarden.functions.text import strip_quotes, strip_ws
 from flowwarden.operators import features, harmonize, sampling
 from flowwarden.session import output_dir
+from flowwarden.sources import exports
 from flowwarden.sources import flows as src
 from flowwarden.sources.catalog import read_table
 
@@ -52,6 +53,12 @@ def load_iot_flows(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return clean.select("pkSeqID", "proto", "saddr", "sport", "dport", "category", "subcategory", "source_dataset")
 
 
+def load_flow_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled flows of all raw CSV exports, each file read by its own header; misfits are set aside."""
+    flows, _ = exports.load_exports(read_table(spark, data_dir, "flow_exports"))
+    return flows.select("file_id", "line_number", "source_dataset", "source_file", "label", "duration_seconds", "source_packets")
+
+
 def tidy_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """IoT text columns with outer space and quotes removed; empty text as null."""
     out = src.tidy_iot_strings(src.read_iot(spark, data_dir), src.IOT_TEXT_COLUMNS)

@@ -105,21 +105,3 @@ def tidy_headers(names: list[str]) -> list[tuple[str, str, bool]]:
         out.append((raw, tidy, tidy not in seen))
         seen.add(tidy)
     return out
-
-
-def with_tidy_headers(df: DataFrame) -> DataFrame:
-    """Rename columns to their tidy headers, keeping the first of duplicates (by position)."""
-    plan = tidy_headers(df.columns)
-    renamed = df.toDF(*[f"__fw_col_{i}" for i in range(len(plan))])
-    return renamed.select(*[F.col(f"__fw_col_{i}").alias(t) for i, (_, t, keep) in enumerate(plan) if keep])
-
-
-def read_flow_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read raw flow CSV exports (all columns as text) with tidy headers and file provenance.
-
-    Files are found recursively; ``source_file`` is the base file name.
-    """
-    raw = (spark.read.option("header", True).option("encoding", encoding).option("recursiveFileLookup", True)
-           .option("mode", "PERMISSIVE").csv(path))
-    tidy = with_tidy_headers(raw)
-    return tidy.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
