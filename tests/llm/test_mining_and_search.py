@@ -77,9 +77,9 @@ def test_phrases_match_brute_force(documents, rows, shards):
 
 def test_the_same_word_counts_apart_in_two_languages(spark):
     made = spark.createDataFrame([(1, "de en " * 9, "en"), (2, "en de " * 5, "de")], "doc_id long, text string, lang string")
-    counts, _ = phrases.frequent_phrases(made, threshold=5)
-    assert {(r["lang"], r["phrase"]): r["total"] for r in counts.filter("length = 1").collect()} == {
-        ("en", "de"): 9, ("en", "en"): 9, ("de", "en"): 5, ("de", "de"): 5}
+    found = phrases.mine_phrases(made, threshold=5)
+    assert {(r["lang"], r["phrase"], r["a"], r["l"], r["r"], r["n"]) for r in found.collect()} >= {
+        ("en", "de en de en", 8, 9, 9, 18), ("de", "en de", 5, 5, 5, 10)}
 
 
 def expected_ranks(rows, queries, k):
