@@ -5,138 +5,53 @@ opened by the first row not covered by the previous one: a row joins while
 ``ts - anchor <= length`` (inclusive). Neither tumbling nor session windows give
 this grouping, and each anchor depends on the previous one.
 
-Plan, chosen so that a key holding a large share of all rows does not end up
-sorted inside one task:
-
-1. **Gap segments.** A row whose gap to the previous row of its key exceeds the
-   window length always opens a new window, so such gaps cut the timeline into
-   independent segments. The previous-row lookup runs per (key, time bucket), and
-   bucket edges are stitched through a small per-(key, bucket) aggregate.
-2. **Sequential scan per segment.** Rows are hash-partitioned by (key, segment)
-   and sorted inside partitions; a ``mapInArrow`` scan walks them in order and
-   carries the current anchor across Arrow batches in constant memory. Within a
-   sorted run it jumps from anchor to anchor with a binary search, so Python does
-   work per window, not per row.
-
-Only an unbroken run of rows (no gap longer than the window) stays in one task;
-the anchor recurrence is sequential inside such a run by definition.
+The anchors are found by a parallel prefix scan, so that a key with a long unbroken
+run of rows, or a large share of all rows, is still spread over many tasks:
+
+1. The distinct times of each key are cut into time buckets. For every anchor that could
+   enter a bucket, a small table tells which anchor leaves it.
+2. These tables are chained along each key, which gives the anchor that enters each bucket.
+3. Each bucket lists its anchors, and every row takes the last one at or before its time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_TS = "__fw_ts_us"
-_SEG = "__fw_segment"
-_BUCKET = "__fw_bucket"
-_PREV = "__fw_prev"
-_START = "__fw_is_start"
-_ANCHOR = "__fw_anchor_us"
 
+from flowwarden.session import checkpoint
 
-def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
+_TS, _KEY, _BUCKET = "__fw_ts_us", "__fw_key", "__fw_bucket"
 
 
-def _segments(df: DataFrame, keys: Sequence[str], length_us: int, bucket_us: int) -> DataFrame:
-    """Add ``_SEG``: the start time (us) of the row's gap segment within its key."""
-    keys = list(keys)
-    df = df.withColumn(_BUCKET, F.floor(F.col(_TS) / F.lit(bucket_us)).cast("long"))
-    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(_TS, "__fw_id")
-    df = df.withColumn(_PREV, F.lag(_TS).over(in_bucket))
+def leaving_anchors(times: np.ndarray, edge: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which anchor leaves a bucket, by the first row that the entering window does not cover.
 
-    # Last time of the previous non-empty bucket of the same key (small table).
-    per_bucket = df.groupBy(*keys, _BUCKET).agg(
-        F.max(_TS).alias("__fw_bucket_max"),
-    )
-    by_bucket = Window.partitionBy(*keys).orderBy(_BUCKET)
-    per_bucket = per_bucket.withColumn("__fw_prev_bucket_max", F.lag("__fw_bucket_max").over(by_bucket))
-    per_bucket = per_bucket.select(*keys, _BUCKET, "__fw_prev_bucket_max", "__fw_bucket_max")
-
-    joined = df.join(per_bucket, on=_null_safe_join_cond(df, per_bucket, keys + [_BUCKET]), how="left")
-    joined = joined.select(df["*"], per_bucket["__fw_prev_bucket_max"])
-    prev = F.coalesce(F.col(_PREV), F.col("__fw_prev_bucket_max"))
-    joined = joined.withColumn(_START, prev.isNull() | (F.col(_TS) - prev > length_us))
-
-    # Segment start = latest start at or before the row; carried across buckets.
-    running = Window.partitionBy(*keys, _BUCKET).orderBy(_TS, "__fw_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    joined = joined.withColumn("__fw_seg_in_bucket", F.max(F.when(F.col(_START), F.col(_TS))).over(running))
-    starts = joined.groupBy(*keys, _BUCKET).agg(
-        F.max(F.when(F.col(_START), F.col(_TS))).alias("__fw_last_start"))
-    carried_w = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("__fw_carried", F.max("__fw_last_start").over(carried_w)).select(
-        *keys, _BUCKET, "__fw_carried")
-    out = joined.join(starts, on=_null_safe_join_cond(joined, starts, keys + [_BUCKET]), how="left")
-    out = out.select(joined["*"], starts["__fw_carried"])
-    out = out.withColumn(_SEG, F.coalesce("__fw_seg_in_bucket", "__fw_carried"))
-    return out.drop(_BUCKET, _PREV, _START, "__fw_prev_bucket_max", "__fw_seg_in_bucket", "__fw_carried")
-
-
-def _anchor_scan(group_cols: list[str], length_us: int):
-    """Build the mapInArrow function that assigns each sorted row its anchor time."""
-
-    def same(a, b) -> bool:
-        a_null = a is None or (isinstance(a, float) and np.isnan(a))
-        b_null = b is None or (isinstance(b, float) and np.isnan(b))
-        return (a_null and b_null) or (not a_null and not b_null and a == b)
-
-    def scan(batches):
-        carry_key = None
-        carry_anchor = None
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            ts = rb.column(_TS).to_numpy(zero_copy_only=False).astype(np.int64)
-            cols = [rb.column(c).to_pylist() for c in group_cols]
-            change = np.zeros(n, dtype=bool)
-            change[0] = True
-            for values in cols:
-                arr = np.array(values, dtype=object)
-                if n > 1:
-                    cur, prv = arr[1:], arr[:-1]
-                    cur_null = np.array([v is None for v in cur])
-                    prv_null = np.array([v is None for v in prv])
-                    eq = np.zeros(n - 1, dtype=bool)
-                    both = ~cur_null & ~prv_null
-                    if both.any():
-                        eq[both] = cur[both] == prv[both]
-                    eq |= cur_null & prv_null
-                    change[1:] |= ~eq
-            starts = np.flatnonzero(change)
-            anchors = np.empty(n, dtype=np.int64)
-            for gi, s in enumerate(starts):
-                e = int(starts[gi + 1]) if gi + 1 < len(starts) else n
-                key = tuple(c[s] for c in cols)
-                if s == 0 and carry_key is not None and all(same(a, b) for a, b in zip(key, carry_key)):
-                    anchor = carry_anchor
-                else:
-                    anchor = int(ts[s])
-                i = int(s)
-                while i < e:
-                    j = i + int(np.searchsorted(ts[i:e], anchor + length_us, side="right"))
-                    if j == i:  # row beyond the window: it opens the next one
-                        anchor = int(ts[i])
-                        continue
-                    anchors[i:j] = anchor
-                    i = j
-                    if i < e:
-                        anchor = int(ts[i])
-                carry_key, carry_anchor = key, anchor
-            yield rb.append_column(_ANCHOR, pa.array(anchors, type=pa.int64()))
-
-    return scan
+    ``times`` are the bucket's distinct times in order and ``edge`` is its start. The first row after the
+    entering window is the first of the returned times that lies after it, or one with the same outcome.
+    """
+    after = np.searchsorted(times, times + length, side="right")
+    last = np.where(after < len(times), after, np.arange(len(times)))
+    while not np.array_equal(last, further := last[last]):
+        last = further
+    reached = int(np.searchsorted(times, edge + length, side="right")) + 1  # a window from before the edge ends by then
+    first, last = times[:reached], times[last[:reached]]
+    different = np.append(last[1:] != last[:-1], True)
+    return first[different], last[different]
+
+
+def anchors_from(times: np.ndarray, entering: int | None, length: int) -> list[int]:
+    """All anchors that cover rows of a bucket, the entering one first."""
+    anchors = [] if entering is None else [entering]
+    place = 0 if entering is None else int(np.searchsorted(times, entering + length, side="right"))
+    while place < len(times):
+        anchors.append(int(times[place]))
+        place = int(np.searchsorted(times, times[place] + length, side="right"))
+    return anchors
 
 
 def anchored_windows(df: DataFrame, keys: Sequence[str], time_col: str, id_col: str,
@@ -144,19 +59,42 @@ def anchored_windows(df: DataFrame, keys: Sequence[str], time_col: str, id_col:
     """Add ``window_start`` (anchor time) to every row of ``df``.
 
     ``keys`` may hold nulls; null key values are equal to each other. ``time_col`` must
-    be non-null (apply the as-of rule first); ties in time are ordered by ``id_col``.
+    be non-null (apply the as-of rule first). Rows of one time share a window, so their order
+    by ``id_col`` does not matter here.
     """
-    keys = list(keys)
-    length_us = int(round(length_seconds * 1_000_000))
-    bucket_us = max(int(bucket_seconds * 1_000_000), length_us * 4)
-    work = df.withColumn(_TS, F.unix_micros(F.col(time_col))).withColumn("__fw_id", F.col(id_col))
-    work = _segments(work, keys, length_us, bucket_us)
-    group_cols = keys + [_SEG]
-    sorted_rows = work.repartition(*group_cols).sortWithinPartitions(*group_cols, _TS, "__fw_id")
-    schema = T.StructType(sorted_rows.schema.fields + [T.StructField(_ANCHOR, T.LongType(), False)])
-    scanned = sorted_rows.mapInArrow(_anchor_scan(group_cols, length_us), schema)
-    return (scanned.withColumn("window_start", F.timestamp_micros(F.col(_ANCHOR)))
-            .drop(_TS, _SEG, _ANCHOR, "__fw_id"))
+    length = int(round(length_seconds * 1_000_000))
+    width = max(int(bucket_seconds * 1_000_000), length * 4)
+    work = (df.withColumn(_TS, F.unix_micros(F.col(time_col))).withColumn(_KEY, F.to_json(F.struct(*keys)))
+            .withColumn(_BUCKET, F.floor(F.col(_TS) / width).cast("long")))
+
+    def summarize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [leaving_anchors(np.asarray(t), b * width, length) for t, b in zip(frame["times"], frame["bucket"])]
+            yield frame.assign(first=[f for f, _ in found], last=[x for _, x in found])
+
+    def chain(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, anchor, entering = rows.sort_values("bucket"), None, []
+        for first, last in zip(rows["first"], rows["last"]):
+            entering.append(anchor)
+            place = 0 if anchor is None else int(np.searchsorted(first, anchor + length, side="right"))
+            anchor = int(last[place]) if place < len(last) else anchor
+        return pd.DataFrame({"key": rows["key"], "bucket": rows["bucket"], "entering": pd.array(entering, "Int64")})
+
+    def list_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            anchors = [anchors_from(np.asarray(t), None if pd.isna(e) else int(e), length)
+                       for t, e in zip(frame["times"], frame["entering"])]
+            yield pd.DataFrame({_KEY: frame["key"], _BUCKET: frame["bucket"], "__fw_anchors": anchors})
+
+    times = work.groupBy(F.col(_KEY).alias("key"), F.col(_BUCKET).alias("bucket")).agg(F.array_sort(F.collect_set(_TS)).alias("times"))
+    tables = checkpoint(times.mapInPandas(summarize, "key string, bucket long, times array<long>, first array<long>, last array<long>"))
+    entering = (tables.select("key", "bucket", "first", "last").groupBy("key")
+                .applyInPandas(chain, "key string, bucket long, entering long"))
+    anchors = (tables.select("key", "bucket", "times").join(entering, ["key", "bucket"])
+               .mapInPandas(list_anchors, f"{_KEY} string, {_BUCKET} long, __fw_anchors array<long>"))
+    anchor = F.array_max(F.filter("__fw_anchors", lambda a: a <= F.col(_TS)))
+    return (work.join(anchors, [_KEY, _BUCKET]).withColumn("window_start", F.timestamp_micros(anchor))
+            .select(*df.columns, "window_start"))
 
 
 def window_summary(windowed: DataFrame, keys: Sequence[str], time_col: str, id_col: str,

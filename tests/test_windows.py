@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from flowwarden.operators.windows import anchored_windows, collapse_duplicates
 
@@ -85,3 +88,28 @@ def test_collapse_survivor_count_and_lineage(spark):
     assert by_window[("b1", "b2")]["alert_id"] == "b1"            # tie: earliest wins
     assert by_window[("a4", "a6")]["alert_id"] == "a4"            # tie in time too: smallest id
     assert by_window[("a5",)]["duplicate_count"] == 1
+
+
+def test_a_long_run_is_spread_over_buckets_and_matches_a_replay(spark):
+    count, step, length = 1_000_000, 1_000_000, 60_000_000
+    rows = spark.range(count).select(F.col("id").cast("string").alias("id"), F.lit("k").alias("key"),
+                                     F.timestamp_micros(F.col("id") * step + F.col("id") % 7 * 100_000).alias("t"))
+    found = anchored_windows(rows, ["key"], "t", "id", 60.0).select(F.unix_micros("t"), F.unix_micros("window_start"))
+    times = [k * step + k % 7 * 100_000 for k in range(count)]
+    expected, anchor = {}, None
+    for t in times:
+        anchor = t if anchor is None or t - anchor > length else anchor
+        expected[t] = anchor
+    assert dict(map(tuple, found.toPandas().to_numpy())) == expected
+
+
+def test_windows_match_a_replay_for_any_gaps(spark):
+    rng = random.Random(4)
+    rows, second = [], {k: 0.0 for k in range(6)}
+    for n in range(4_000):
+        key = rng.randrange(6)
+        second[key] += rng.choice([0, 0.5, 3, 59, 60, 61, 119, 4_000]) * rng.random() ** key
+        rows.append((f"r{n}", None if key == 5 else f"k{key}", _at(round(second[key], 3)), 1.0))
+    table = spark.createDataFrame(rows, "id string, key string, t timestamp, score double")
+    found = anchored_windows(table, ["key"], "t", "id", 60.0, bucket_seconds=240.0).collect()
+    assert {r["id"]: r["window_start"] for r in found} == _replay(rows, 60)
