@@ -12,7 +12,7 @@ which are known to repeat it. Anchors that very many documents share are split b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from flowwarden.llm.exchange import PACKED, bucket_count, by_bucket, by_owner, c
 from flowwarden.llm.text import WordHashes, words
 
 RUN = 6                #: words whose hash can be an anchor
+BUCKET = 2_000_000     #: characters of the table for each bucket, until there are several a partition
 CROWDED = 200          #: documents from which an anchor's windows are dealt out one by one
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -196,16 +197,23 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, t
     return ids[owner[begin]], first[begin], first[end] + window
 
 
-def remove_repeats(documents: DataFrame, window: int = 13, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the text that stays.
+def remove_repeats(documents: DataFrame, window: int = 13, text: str = "text", key: str = "doc_id",
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """One row per document: its key, ``n_words``, ``n_removed`` and ``kept``, the text that stays.
 
     Removed is every word covered by a window of ``window`` words that also starts in a document with a
     smaller key. All windows are judged on the input. Kept words are joined by single spaces. Null and
     empty texts have no words; rows without a key keep all words. Keys are whole numbers and unique;
-    rows that repeat a key and its text get the same result. Other columns are ignored.
+    rows that repeat a key and its text get the same result. The columns that ``carry`` names stay with
+    their rows, others are ignored.
     """
-    buckets = bucket_count(documents.sparkSession)
-    rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    # each task writes a row for each bucket it has words for, so small tables get few buckets
+    size = documents.agg(F.sum(F.length(text))).first()[0] or 0
+    buckets = min(bucket_count(documents.sparkSession), 1 + size // BUCKET)
+    carried = {f"carried_{k}": name for k, name in enumerate(carry)}
+    whole = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                             *[F.col(name).cast("string").alias(c) for c, name in carried.items()])
+    rows = whole.select("doc_id", "text")
     ask, answer = _anchor_tasks(window, buckets)
     answers = (rows.filter("doc_id IS NOT NULL AND text IS NOT NULL").mapInPandas(ask, PACKED).repartition("bucket")
                .mapInPandas(answer, PACKED).repartition("bucket")
@@ -229,6 +237,10 @@ def remove_repeats(documents: DataFrame, window: int = 13, text: str = "text", k
                     np.add.at(steps, np.frombuffer(ends, np.int64), -1)
                     parts = [parts[k] for k in np.flatnonzero(np.cumsum(steps[:-1]) == 0)]
                 out.append((total, total - len(parts), b" ".join(parts).decode()))
-            yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept"]).assign(doc_id=frame["doc_id"].astype("Int64").to_numpy())
+            yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept"]).assign(
+                doc_id=frame["doc_id"].astype("Int64").to_numpy(), **{c: frame[c].to_numpy(object) for c in carried})
 
-    return rows.join(spans, "doc_id", "left").mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept string")
+    found = whole.join(spans, "doc_id", "left").mapInPandas(
+        cut, ", ".join(["doc_id long, n_words long, n_removed long, kept string", *[f"{c} string" for c in carried]]))
+    return found.select(*([] if key in carry else [F.col("doc_id").alias(key)]), "n_words", "n_removed", "kept",
+                        *[F.col(c).cast(documents.schema[name].dataType).alias(name) for c, name in carried.items()])
