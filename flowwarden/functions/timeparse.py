@@ -14,13 +14,13 @@ _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?
 def iso_instant(text: Column) -> Column:
     """ISO 8601 text (T or space, optional fraction, optional Z or +hh:mm) as a UTC instant.
 
-    Text without an offset is read as UTC (the session time zone must be UTC).
-    Anything else gives null.
+    Text without an offset is read as UTC. Anything else gives null.
     """
     t = F.trim(text)
     # '+0000' style offsets become '+00:00', which the timestamp cast understands.
     normalized = F.regexp_replace(t, r"([+-]\d{2})(\d{2})$", "$1:$2")
-    return F.when(t.rlike(_ISO), F.try_to_timestamp(normalized))
+    zoned = F.when(normalized.rlike(r"(Z|[+-]\d{2}:\d{2})$"), normalized).otherwise(F.concat(normalized, F.lit("Z")))
+    return F.when(t.rlike(_ISO), F.try_to_timestamp(zoned))
 
 
 def as_of_literal(as_of: str = DEFAULT_AS_OF) -> Column:

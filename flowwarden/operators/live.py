@@ -16,8 +16,8 @@ DEFAULT_FEATURES = ["destination_port", "flow_duration", "total_fwd_packets", "t
 GENERATED_ID_PREFIX = "fw-req-"
 
 
-def _blank_to(c: Column, default: str) -> Column:
-    return F.when(c.isNull() | (F.trim(c) == ""), F.lit(default)).otherwise(c)
+def _empty_to(c: Column, default: str) -> Column:
+    return F.when(c.isNull() | (c == ""), F.lit(default)).otherwise(c)
 
 
 def identity(flows: DataFrame, as_of: str = DEFAULT_AS_OF, id_col: str = "request_id") -> DataFrame:
@@ -25,10 +25,10 @@ def identity(flows: DataFrame, as_of: str = DEFAULT_AS_OF, id_col: str = "reques
     given = F.col("alert_id")
     generated = F.concat(F.lit(GENERATED_ID_PREFIX), F.col(id_col).cast("string"))
     return flows.withColumns({
-        "alert_id": F.when(given.isNotNull() & (F.trim(given) != ""), given).otherwise(generated),
+        "alert_id": F.when(given != "", given).otherwise(generated),
         "event_time": instant_or_as_of(F.col("timestamp"), as_of),
-        "src_ip": _blank_to(F.col("src_ip"), "unknown"),
-        "dst_ip": _blank_to(F.col("dst_ip"), "unknown"),
+        "src_ip": _empty_to(F.col("src_ip"), "unknown"),
+        "dst_ip": _empty_to(F.col("dst_ip"), "unknown"),
         "dst_port": F.coalesce(F.col("destination_port").cast("string"), F.lit("")),
     })
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from flowwarden.functions.labels import is_attack_text
 from flowwarden.functions.timeparse import DEFAULT_AS_OF
 from flowwarden.operators import store, windows
+from flowwarden.session import fresh_dir
 from flowwarden.sources.catalog import read_table
+from flowwarden.sources.logs import json_fields
 
 DEDUP_KEYS = ["src_ip", "attack_type", "dst_port"]
 
@@ -261,11 +263,8 @@ def alert_feed(spark: SparkSession, data_dir: str, tier: str | None = None, page
 def alert_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current alert with its stored evidence; the raw flow JSON decoded to a map."""
     cur = load_current_alerts(spark, data_dir)
-    raw = F.col("raw_flow_json")
-    is_object = F.coalesce(F.trim(raw).startswith("{") & F.json_object_keys(raw).isNotNull(), F.lit(False))
-    parsed = F.from_json(raw, "map<string,string>", {"mode": "PERMISSIVE"})
     return cur.select("alert_id", "timestamp", "attack_type", "risk_score", "recommended_action", "top_features",
-                      F.when(is_object, parsed).alias("raw_flow"))
+                      json_fields(F.col("raw_flow_json")).alias("raw_flow"))
 
 
 def feedback_verdicts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -274,7 +273,8 @@ def feedback_verdicts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def apply_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning analyst verdict per alert; invalid values and unknown ids are quarantined."""
-    valid, _rejected = feedback_verdicts(spark, data_dir)
+    valid, rejected = feedback_verdicts(spark, data_dir)
+    rejected.write.parquet(fresh_dir(spark, "rejected_feedback"))
     won = store.winning_verdicts(valid)
     return won.select("alert_id", "feedback", "feedback_id", "submitted_at",
                       F.col("valid_verdicts").cast("long"))

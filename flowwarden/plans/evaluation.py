@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowwarden.operators import metrics as m
-from flowwarden.session import output_dir
+from flowwarden.session import fresh_dir
 from flowwarden.sources.catalog import read_table
 
 GROUP = ["run_id", "model_name"]
@@ -143,8 +143,8 @@ def prediction_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     order = ["probability_benign", "probability_ddos", "probability_dos", "probability_other_attack",
              "probability_reconnaissance", "probability_attack"]
     out = out.select(*out.columns[:7], *order)
-    path = out_dir or output_dir(spark, "prediction_table")
-    out.write.mode("overwrite").parquet(path)
+    path = out_dir or fresh_dir(spark, "prediction_table")
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ from flowwarden.functions import narrative
 from flowwarden.functions.labels import five_class_label
 from flowwarden.functions.timeparse import DEFAULT_AS_OF
 from flowwarden.operators import live, windows
-from flowwarden.session import output_dir
+from flowwarden.session import output_dir, path_exists
 from flowwarden.sources.catalog import read_table
 
 
@@ -69,20 +69,25 @@ def upsert_alerts(enriched: DataFrame, store_dir: str, batch_tag: str) -> None:
 
     The batch goes to its own ``batch=<tag>`` partition with dynamic partition
     overwrite, so replaying the same batch rewrites the same rows and leaves the
-    store unchanged. Feedback is stored elsewhere and never touched.
+    store unchanged. A new batch gets the next number, which tells readers what is newer; batches
+    are written one at a time. Feedback is stored elsewhere and never touched.
     """
+    spark, number = enriched.sparkSession, 1
+    if path_exists(spark, f"{store_dir}/_SUCCESS"):
+        own = F.max(F.when(F.col("batch").cast("string") == batch_tag, F.col("number")))
+        number = spark.read.parquet(store_dir).agg(F.coalesce(own, F.max("number") + 1, F.lit(1))).first()[0]
     latest = enriched.groupBy("alert_id").agg(
         F.max_by(F.struct(*[c for c in ENRICHED_COLUMNS if c != "alert_id"]), F.col("request_id")).alias("v"))
-    rows = latest.select("alert_id", "v.*").withColumn("batch", F.lit(batch_tag))
+    rows = latest.select("alert_id", "v.*").withColumns({"number": F.lit(int(number)), "batch": F.lit(batch_tag)})
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(store_dir))
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Current alert per id across all written batches (latest batch tag, then request id)."""
+    """Current alert per id across all written batches (latest batch, then request id)."""
     log = spark.read.parquet(store_dir)
     latest = log.groupBy("alert_id").agg(
-        F.max_by(F.struct(*[c for c in log.columns if c != "alert_id"]), F.struct("batch", "request_id")).alias("v"))
+        F.max_by(F.struct(*[c for c in log.columns if c != "alert_id"]), F.struct("number", "request_id")).alias("v"))
     return latest.select("alert_id", "v.*")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions import sensor
 from flowwarden.functions.text import plain_number
 from flowwarden.operators import live
-from flowwarden.session import output_dir
+from flowwarden.session import fresh_dir, output_dir
 from flowwarden.sources import logs as src
 from flowwarden.sources.catalog import read_table
 
@@ -39,9 +39,8 @@ SENSOR_COLUMNS = ["line_id", "file_name", "event_time", "event_type", "src_ip",
 def scan_sensor_events(spark: SparkSession, data_dir: str, reject_dir: str | None = None) -> DataFrame:
     """Typed sensor events; blank, truncated, array and plain-text lines are set aside."""
     parsed = parsed_sensor_log(spark, data_dir)
-    if reject_dir:
-        parsed.filter(~F.col("parsed")).select("line_id", "file_name", "line").write.mode("overwrite").parquet(
-            reject_dir)
+    parsed.filter(~F.col("parsed")).select("line_id", "file_name", "line").write.parquet(
+        reject_dir or fresh_dir(spark, "rejected_sensor_lines"))
     return src.sensor_events(parsed).select(*SENSOR_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from flowwarden.functions.protocol import protocol_number
 from flowwarden.functions.risk import severity_level, severity_points
 from flowwarden.functions.text import strip_quotes, strip_ws
 from flowwarden.operators import features, harmonize, sampling
-from flowwarden.session import output_dir
+from flowwarden.session import fresh_dir
 from flowwarden.sources import exports
 from flowwarden.sources import flows as src
 from flowwarden.sources.catalog import read_table
@@ -24,7 +24,7 @@ SHARED_OUT = ["duration_seconds", "protocol_number", "total_packets", "total_byt
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 # ---------------------------------------------------------------- loading
@@ -32,7 +32,7 @@ def _write(df: DataFrame, path: str) -> None:
 def load_cic_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled CIC flows with a usable label; others go to a quarantine table."""
     good, bad = src.clean_cic(src.read_cic(spark, data_dir))
-    base = out_dir or output_dir(spark, "cic_flows_clean")
+    base = out_dir or fresh_dir(spark, "cic_flows_clean")
     _write(bad, f"{base}/quarantine")
     _write(good, f"{base}/flows")
     clean = spark.read.parquet(f"{base}/flows")
@@ -44,7 +44,7 @@ def load_cic_flows(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def load_iot_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """IoT flows with tidied text and a category; others go to a quarantine table."""
     good, bad = src.clean_iot(src.read_iot(spark, data_dir))
-    base = out_dir or output_dir(spark, "iot_flows_clean")
+    base = out_dir or fresh_dir(spark, "iot_flows_clean")
     _write(bad, f"{base}/quarantine")
     _write(good, f"{base}/flows")
     clean = spark.read.parquet(f"{base}/flows")
@@ -114,7 +114,7 @@ def shared_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_flows_shared(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the stacked shared-feature table of both sources and return it."""
-    path = out_dir or output_dir(spark, "flows_shared")
+    path = out_dir or fresh_dir(spark, "flows_shared")
     _write(shared_flows(spark, data_dir), path)
     out = spark.read.parquet(path)
     return out.select("source_dataset", "row_key", "source_file", *SHARED_OUT, "common_label")

@@ -60,6 +60,12 @@ def fresh_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{output_dir(spark, name, root)}/run-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def checkpoint(df, eager: bool = True):
     """Cut lineage with a reliable checkpoint in the shared folder."""
     spark = df.sparkSession

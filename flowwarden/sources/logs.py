@@ -23,10 +23,23 @@ SIGNAL_FIELDS = ["dataset", "attack_type", "srcip", "dstip", "dstport", "confide
 SIGNAL_PREFIX = "FLOWTRIAGE"
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def json_fields(text: Column) -> Column:
+    """Fields of a well-formed JSON object as text; null for anything else, such as arrays, scalars and fragments.
+
+    The parser stops at the end of the first value, so the text is read inside an object and inside an
+    array: whatever follows the first value breaks one of them.
+    """
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v MAP<STRING, STRING>", _STRICT)["v"]
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<MAP<STRING, STRING>>", _STRICT)
+    return F.when((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), inside)
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is a well-formed JSON object (not an array, scalar or fragment)."""
-    t = F.trim(text)
-    return F.coalesce(t.startswith("{") & t.endswith("}") & F.json_object_keys(t).isNotNull(), F.lit(False))
+    """True when the text is a well-formed JSON object."""
+    return json_fields(text).isNotNull()
 
 
 def parse_sensor_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -74,7 +87,7 @@ def unwrap_messages(messages: DataFrame, body_col: str = "body") -> DataFrame:
     is_obj = is_json_object(body)
     command = F.when(is_obj, F.get_json_object(body, "$.command"))
     alert_text = F.get_json_object(body, "$.parameters.alert")
-    has_alert = is_json_object(alert_text)
+    has_alert = F.from_json(body, "parameters STRUCT<alert: MAP<STRING, STRING>>", _STRICT)["parameters"]["alert"].isNotNull()
     status = (F.when(~is_obj, F.lit("error"))
               .when(F.coalesce(F.lower(command) != "add", F.lit(True)), F.lit("ignored"))
               .when(~has_alert, F.lit("error"))

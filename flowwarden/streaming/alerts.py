@@ -32,21 +32,16 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of ``path`` written by micro-batch ``batch_id`` (empty when there is none)."""
-    try:
-        return spark.read.schema(schema + ", batch BIGINT").parquet(path).filter(F.col("batch") == batch_id).drop(
-            "batch")
-    except Exception:
+    """Rows of ``path`` written by micro-batch ``batch_id``; there are none before the first, and read errors are raised."""
+    if batch_id < 0:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch BIGINT").parquet(path).filter(F.col("batch") == batch_id).drop("batch")
 
 
 def _prior_max(spark: SparkSession, out_dir: str, batch_id: int):
-    try:
-        rows = spark.read.parquet(f"{out_dir}/progress").filter(F.col("batch") < batch_id).agg(
-            F.max("max_ts")).first()
-        return rows[0]
-    except Exception:
+    if batch_id == 0:
         return None
+    return spark.read.parquet(f"{out_dir}/progress").filter(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
 
 
 def accept(batch: DataFrame, batch_id: int, out_dir: str, lateness_minutes: float):
