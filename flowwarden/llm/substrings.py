@@ -152,11 +152,12 @@ def _passage_tasks(window: int, buckets: int):
                 yield pd.DataFrame(out, columns=["bucket", "kind", "c0", "c1", "c2", "c3"])
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"kind": [], "c0": [], "c1": [], "c2": [], "c3": []}), *frames])
+        rows = pd.concat([pd.DataFrame({"bucket": [], "kind": [], "c0": [], "c1": [], "c2": [], "c3": []}), *frames])
         passages, repeats = rows[rows["kind"] == PASSAGES], rows[rows["kind"] == REPEATS]
-        found = repeated_windows(*(column(passages, c, d) for c, d in
-                                   (("c0", np.int64), ("c1", np.int64), ("c2", np.int64), ("c3", np.uint64))), window)
-        ids, starts, ends = (np.concatenate([column(repeats, c, np.int64), own]) for c, own in zip(("c0", "c1", "c2"), found))
+        types = {"c0": np.int64, "c1": np.int64, "c2": np.int64, "c3": np.uint64}
+        # equal anchors share a bucket, so each bucket has an index of its own
+        found = [repeated_windows(*(column(own, c, d) for c, d in types.items()), window) for _, own in passages.groupby("bucket")]
+        ids, starts, ends = (np.concatenate([column(repeats, c, np.int64), *(f[k] for f in found)]) for k, c in enumerate(("c0", "c1", "c2")))
         yield by_bucket(ids.astype(np.uint64) % np.uint64(buckets), REPEATS, ids, starts, ends)
 
     return send, search
