@@ -19,6 +19,7 @@ def iso_instant(text: Column) -> Column:
     t = F.trim(text)
     # '+0000' style offsets become '+00:00', which the timestamp cast understands.
     normalized = F.regexp_replace(t, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    normalized = F.regexp_replace(normalized, r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-]|$)", "$1:00$2")  # seconds may be missing
     zoned = F.when(normalized.rlike(r"(Z|[+-]\d{2}:\d{2})$"), normalized).otherwise(F.concat(normalized, F.lit("Z")))
     return F.when(t.rlike(_ISO), F.try_to_timestamp(zoned))
 

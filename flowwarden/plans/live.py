@@ -73,7 +73,7 @@ def upsert_alerts(enriched: DataFrame, store_dir: str, batch_tag: str) -> None:
     are written one at a time. Feedback is stored elsewhere and never touched.
     """
     spark, number = enriched.sparkSession, 1
-    if path_exists(spark, f"{store_dir}/_SUCCESS"):
+    if path_exists(spark, store_dir):
         own = F.max(F.when(F.col("batch").cast("string") == batch_tag, F.col("number")))
         number = spark.read.parquet(store_dir).agg(F.coalesce(own, F.max("number") + 1, F.lit(1))).first()[0]
     latest = enriched.groupBy("alert_id").agg(
