@@ -32,6 +32,23 @@ def evidence_names(top_features: Column, first: int) -> Column:
     return F.filter(names, lambda n: n.isNotNull())
 
 
+def names_in_text(text: Column) -> Column:
+    """Feature names given as evidence in exported text, in text order; none for null.
+
+    A JSON list gives one name per element: an object's ``feature``, else the element itself. Other JSON
+    gives none. Text that isn't JSON is split at commas.
+    """
+    # The parser stops after the first value; whatever follows it breaks the text inside an object or inside a list.
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = inside.isNotNull() & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    entries = F.try_variant_get(inside, "$.v", "array<variant>")
+    name = lambda e: F.coalesce(F.when(F.schema_of_variant(e).startswith("OBJECT"), F.try_variant_get(e, "$.feature", "string")),
+                                F.try_variant_get(e, "$", "string"))
+    listed = F.filter(F.transform(entries, name), lambda n: n.isNotNull())
+    parts = F.filter(F.transform(F.split(text, ","), strip_ws), lambda part: part != "")
+    return F.coalesce(F.when(alone, listed).otherwise(parts), F.array().cast("array<string>"))
+
+
 def named_share(names: Column, text: Column) -> Column:
     """Share of ``names`` found in ``text`` (case ignored); null when there are no names."""
     low = F.lower(F.coalesce(text, F.lit("")))
