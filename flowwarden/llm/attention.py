@@ -153,6 +153,24 @@ class AttentionModel:
         return float(found[targets.ravel() != PAD].sum()) / count, {k: v / count for k, v in out.items()}
 
 
+class Learner:
+    """Adam steps on the weights of a model."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.step = model, 0
+        self.mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.spread = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+        self.step += 1
+        _, gradients = self.model.gradients(inputs, targets)
+        pace = np.float32(rate * np.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step))
+        for name, g in gradients.items():
+            self.mean[name] += np.float32(0.1) * (g - self.mean[name])
+            self.spread[name] += np.float32(0.01) * (g * g - self.spread[name])
+            self.model.weights[name] += pace * self.mean[name] / (np.sqrt(self.spread[name]) + np.float32(1e-8))
+
+
 def train_attention(texts: list[np.ndarray], size: int, steps: int = 600, batch: int = 1024, rate: float = 0.01,
                     seed: int = 3) -> AttentionModel:
     """Train on texts given as model numbers, by Adam steps over random windows."""
@@ -162,14 +180,54 @@ def train_attention(texts: list[np.ndarray], size: int, steps: int = 600, batch:
         return model
     inputs, targets = blocks_of(texts)
     inputs, targets = np.hstack([inputs[:-1], inputs[1:]]), targets[1:]
-    mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    spread = {k: np.zeros_like(v) for k, v in model.weights.items()}
+    learner = Learner(model)
     for step in range(1, steps + 1):
         rows = rng.integers(0, len(inputs), min(batch, len(inputs)))
-        _, gradients = model.gradients(inputs[rows], targets[rows])
-        pace = rate * min(1.0, 2 * (1 - step / (steps + 1))) * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
-        for name, g in gradients.items():
-            mean[name] += np.float32(0.1) * (g - mean[name])
-            spread[name] += np.float32(0.01) * (g * g - spread[name])
-            model.weights[name] += np.float32(pace) * mean[name] / (np.sqrt(spread[name]) + np.float32(1e-8))
+        learner.learn(inputs[rows], targets[rows], rate * min(1.0, 2 * (1 - step / (steps + 1))))
     return model
+
+
+def windows_within(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of a stretch of text and the numbers to predict from each; its first REACH + 1 numbers are only seen."""
+    if len(numbers) < REACH + 2:
+        return np.empty((0, 2 * REACH), np.int32), np.empty((0, REACH), np.int32)
+    whole = np.append(numbers, np.zeros((REACH + 1 - len(numbers)) % REACH, np.int32))
+    found = np.lib.stride_tricks.sliding_window_view(whole, 2 * REACH + 1)[::REACH]
+    return found[:, :-1], found[:, REACH + 1:]
+
+
+def flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights in one row, in the order of their names."""
+    return np.concatenate([weights[name].ravel() for name in sorted(weights)])
+
+
+def learn_on(model: AttentionModel, windows, batch: int = 1024, rate: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
+    """Train on a stream of windows; how far every weight moved, and how many ids it learned from.
+
+    Weights of an id count its own occurrences, all others every id. So whoever averages several
+    models can trust each one for the ids that it has seen.
+    """
+    before, learner = flat(model.weights), Learner(model)
+    seen, asked = np.zeros(model.size, np.int64), np.zeros(model.classes * CLASS_SIZE, np.int64)
+    held, size = [], 0
+
+    def learn():
+        inputs, targets = (np.concatenate(side) for side in zip(*held))
+        for at in range(0, len(inputs), batch):
+            learner.learn(inputs[at:at + batch], targets[at:at + batch], rate)
+        np.add(seen, np.bincount(inputs.ravel(), minlength=len(seen)), out=seen)
+        np.add(asked, np.bincount(targets[targets != PAD], minlength=len(asked)), out=asked)
+
+    for inputs, targets in windows:
+        if len(inputs):
+            held.append((inputs, targets))
+            size += len(inputs)
+        if size >= batch:
+            learn()
+            held, size = [], 0
+    if held:
+        learn()
+    own = {"first": asked.sum(), "first_bias": asked.sum(), "place": asked.sum(), "second_bias": asked.reshape(-1, CLASS_SIZE),
+           "second": asked.reshape(-1, 1, CLASS_SIZE)} | dict.fromkeys(("query", "key", "value", "last"), seen[:, None])
+    counts = {k: np.broadcast_to(own[k], w.shape).astype(np.float32) for k, w in model.weights.items()}
+    return flat(model.weights) - before, flat(counts)
