@@ -3,6 +3,7 @@
 An item with an error budget of k edits is split into k + 1 pieces. By the pigeonhole
 principle a passage within the budget holds at least one piece unchanged, so the exact hits
 of all pieces are the only places worth a look, and Myers' bit-parallel distance decides.
+Short items could be mistaken for ordinary prose, so they are only found unchanged, as whole words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.text import texts
 
-SHORTEST = 40          #: letters and digits of the shortest item that is told from ordinary prose
+SHORTEST = 40          #: letters and digits from which an item may hold edits
 MOST_EDITS = 0.1       #: largest share of edits; beyond it, pieces of the shortest items get too short
 BLOCK = 4_000_000      #: bytes of the items that are searched in one pass over the documents
 TOGETHER = 500         #: documents searched at once
@@ -45,6 +46,10 @@ def pieces(item: bytes, budget: int) -> list[tuple[int, int]]:
     return list(zip(edges, edges[1:]))
 
 
+def edits_allowed(item: bytes, share: float) -> int:
+    return int(share * len(item)) if len(item) >= SHORTEST else 0
+
+
 def closest(item: bytes, text: bytes) -> tuple[int, int]:
     """Fewest edits between ``item`` and any part of ``text``, and where that part ends."""
     size = len(item)
@@ -83,33 +88,47 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _pieces_by_key(items: tuple[tuple[int, bytes], ...], share: float):
-    """Pieces of all items by their first bytes: {key: [(item number, start, piece)]}, and a table of used slots."""
-    found: dict[int, list[tuple[int, int, bytes]]] = {}
+    """Pieces of all items by their first bytes: {key: [(item number, start, piece)]}, and a table of used slots.
+
+    There is one such pair for every length of keys, as pieces may be shorter than ``KEY``.
+    """
+    tables: dict[int, dict[int, list[tuple[int, int, bytes]]]] = {}
     for number, (_, item) in enumerate(items):
-        for start, end in pieces(item, int(share * len(item))):
-            found.setdefault(int.from_bytes(item[start:start + KEY], "little"), []).append((number, start, item[start:end]))
-    used = np.zeros(1 << _BITS, bool)
-    used[_slots(np.fromiter(found, np.uint64, len(found)))] = True
-    return found, used
+        for start, end in pieces(item, edits_allowed(item, share)):
+            key = item[start:min(start + KEY, end)]
+            tables.setdefault(len(key), {}).setdefault(int.from_bytes(key, "little"), []).append((number, start, item[start:end]))
+    result = []
+    for size, found in tables.items():
+        used = np.zeros(1 << _BITS, bool)
+        used[_slots(np.fromiter(found, np.uint64, len(found)))] = True
+        result.append((np.uint64((1 << 8 * size) - 1), found, used))
+    return result
 
 
 def leaks(documents: list[str], items: tuple[tuple[int, bytes], ...], share: float) -> list[tuple[int, int, int, int]]:
     """Items in some texts: (text number, item, edits, end), each with its closest passage in the text."""
     text, ends = plain(documents)
-    found, used = _pieces_by_key(items, share)
-    keys = _keys(text)
-    places = np.flatnonzero(used[_slots(keys)])
+    every = _keys(text)
     looks: dict[tuple[int, int, int], int] = {}
-    for place, key in zip(places.tolist(), keys[places].tolist()):
-        for number, offset, piece in found.get(key, ()):
-            if text.startswith(piece, place):
-                start = place - offset  # where the item would begin without edits
-                near = start // max(int(share * len(items[number][1])), 1)
-                looks.setdefault((int(np.searchsorted(ends, place)), number, near), start)
     best: dict[tuple[int, int], tuple[int, int]] = {}
+    for mask, found, used in _pieces_by_key(items, share):
+        keys = every & mask
+        places = np.flatnonzero(used[_slots(keys)])
+        for place, key in zip(places.tolist(), keys[places].tolist()):
+            for number, offset, piece in found.get(key, ()):
+                if not text.startswith(piece, place):
+                    continue
+                document, item = int(np.searchsorted(ends, place)), items[number][1]
+                if len(item) < SHORTEST:
+                    end = place + len(item)
+                    if (not place or text[place - 1] <= 32) and text[end] <= 32:
+                        best.setdefault((document, number), (0, end - (int(ends[document - 1]) + 1 if document else 0)))
+                    continue
+                start = place - offset  # where the item would begin without edits
+                looks.setdefault((document, number, start // max(edits_allowed(item, share), 1)), start)
     for (document, number, _), start in looks.items():
         item = items[number][1]
-        budget = int(share * len(item))
+        budget = edits_allowed(item, share)
         most = best.get((document, number), (budget + 1,))[0]
         first = int(ends[document - 1]) + 1 if document else 0
         low = max(start - 2 * budget - 1, first)
@@ -121,11 +140,11 @@ def leaks(documents: list[str], items: tuple[tuple[int, bytes], ...], share: flo
 
 
 def item_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[tuple[int, bytes], ...]]:
-    """Plain items in blocks of bounded size; shorter items than ``SHORTEST`` and nulls are left out."""
+    """Plain items in blocks of bounded size; nulls and items without letters and digits are left out."""
     block, size = [], 0
     for name, value in benchmark.select(item, text).distinct().orderBy(item, text).toLocalIterator():
         value = plain([value or ""])[0].strip(b" \0")
-        if len(value) < SHORTEST:
+        if not value:
             continue
         block.append((name, value))
         size += len(value)
@@ -141,7 +160,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", k
     """One row per document and benchmark item that it holds: ``doc_id``, ``item_id``, ``edits``, ``end``.
 
     A passage may differ from the item by ``share`` of the item's letters and digits; case,
-    punctuation and white space do not count. ``end`` is the passage's end among those characters.
+    punctuation and white space do not count. Items of fewer than ``SHORTEST`` characters must occur
+    unchanged, as whole words. Repeated documents are searched one by one, repeated items once. ``end`` is the passage's end among those characters.
     Documents without a leak have no row, nor have null and empty texts. Only the benchmark is sent to
     the tasks, in blocks of bounded size.
     """
