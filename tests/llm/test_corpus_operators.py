@@ -233,6 +233,42 @@ def test_models_can_be_fitted_on_empty_tables(empty):
     assert similarity.top_products(empty.select(F.col("doc_id").alias("vec_id"), F.array("score").alias("embedding")), F.lit(True)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words_only(spark):
+    items = [(1, "Who won in 1966?"), (2, "x + y"), (3, "?!"), (4, None), (5, "Who won")]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    rows = [(1, "who won, in 1966"), (2, "They asked: Who WON in 1966? Then X-Y."), (3, "who won in 19667 or who won in 1965"),
+            (4, "xx y and x yy"), (5, "whowon in 1966"), (6, "a who won in 196"), (7, None), (8, "x y"), (8, "x y")]
+    got = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"], r["end"]) for r in got) == [
+        (1, 1, 0, 15), (1, 5, 0, 7), (2, 1, 0, 26), (2, 2, 0, 35), (2, 5, 0, 18), (3, 5, 0, 7), (6, 5, 0, 9), (8, 2, 0, 3), (8, 2, 0, 3)]
+
+
+def test_windows_of_a_stretch_are_those_of_a_whole_text():
+    from flowwarden.llm.attention import PAD, REACH, START, blocks_of, windows_within
+
+    for size in range(1, 40):
+        text = np.arange(2, 2 + size)
+        inputs, targets = blocks_of([text])
+        seen, asked = windows_within(np.concatenate([np.full(REACH, PAD), [START], text]))
+        assert (asked == targets[1:]).all()
+        shown = np.hstack([inputs[:-1], inputs[1:]])
+        assert (seen[:, :REACH + 1] == shown[:, :REACH + 1]).all() and (seen[:-1] == shown[:-1]).all()
+
+
+def test_the_language_model_learns_from_documents_outside_its_first_sample(spark):
+    sample = [prose(k, 60) for k in range(20)]
+    others = [prose(k, 60, "gra wee pli ost umm") for k in range(100, 160)]  # words that the sample lacks
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(3)
+    path = scoring.tokenizer_path()
+    ids = np.unique(np.frombuffer(b"".join(scoring.word_tokenizer(path).encode(others)), "<u4"))
+    first = scoring.first_model(table(sample), 100, 30, path, ids)
+    more = scoring.learn_everywhere(table(sample + others), first, 1)
+    unseen = [prose(k, 60, "gra wee pli ost umm") for k in range(200, 210)]
+    assert more.score(unseen).sum() > first.score(unseen).sum() + 10
+    parts = list(scoring.stretches(iter(sample), first, 1))
+    assert sum(len(p) for p in parts) == sum(len(n) for n in first.encode(sample)) + (scoring.REACH + 1) * len(sample)
+
+
 def test_word_counts_are_exact_and_the_model_is_a_distribution(documents, texts):
     got = {r["doc_id"]: r for r in scoring.score_documents(documents, F.col("doc_id") % 3 != 0, steps=20).collect()}
     tokens = {k: [w.lower() for w in (t or "").encode().split()] + [None] for k, t in texts.items()}
