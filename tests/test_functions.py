@@ -60,3 +60,9 @@ def test_risk_tier_bounds(spark):
 
 def test_word_and_sentence_counts(spark):
     assert _apply(spark, ["  one two\tthree ", "", None], text.word_count) == [3, 0, 0]
+
+
+@pytest.mark.parametrize("mapped", [labels.five_class_label, protocol.protocol_number, text.tidy_text, text.plain_number])
+def test_text_is_cleaned_once_a_row(mapped):
+    plan = str(mapped(F.col("v")))
+    assert plan.count("(v,") + plan.count("CAST(v ") <= 1 and plan.count("regexp_replace") <= 7
