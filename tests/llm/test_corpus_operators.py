@@ -286,3 +286,12 @@ def test_word_counts_are_exact_and_the_model_is_a_distribution(documents, texts)
     model = AttentionModel(60)
     total = sum(np.exp(model.log_probabilities([np.array([5, 9, n])])[-1]) for n in range(60) if n)
     assert total == pytest.approx(1, abs=0.05)  # all numbers but the one for "nothing"
+
+
+def test_every_word_of_a_long_text_is_learned_from():
+    from flowwarden.llm.attention import PAD, windows_within
+
+    model = scoring.TextModel(np.arange(scoring.ALL_IDS), None, scoring.tokenizer_path())
+    long = [prose(1, 700), prose(2, 3 * scoring.STRETCH), "", prose(3, 5)]
+    asked = np.concatenate([windows_within(part)[1].ravel() for part in scoring.stretches(iter(long), model)])
+    assert np.array_equal(asked[asked != PAD], np.concatenate(model.encode(long)))
