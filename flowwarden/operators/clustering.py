@@ -29,47 +29,48 @@ def _distance2(a: Column, b: Column, dims: int) -> Column:
     return sum(((a[i] - b[i]) * (a[i] - b[i]) for i in range(dims)), F.lit(0.0))
 
 
-def _gap2(point: Column, low: Column, high: Column, dims: int) -> Column:
-    """Squared distance from a point to the box between corners ``low`` and ``high``."""
-    gaps = [F.greatest(low[i] - point[i], point[i] - high[i], F.lit(0.0)) for i in range(dims)]
+def _gap2(low: Column, high: Column, low2: Column, high2: Column, dims: int) -> Column:
+    """Squared distance between two boxes, each given by its corners; a point is a box with equal corners."""
+    gaps = [F.greatest(low2[i] - high[i], low[i] - high2[i], F.lit(0.0)) for i in range(dims)]
     return sum((g * g for g in gaps), F.lit(0.0))
 
 
 def _linked_cells(core: DataFrame, near: DataFrame, eps: float, dims: int) -> DataFrame:
     """(label, root): each core cell with the smallest core id that it is connected to.
 
-    ``core`` holds core points (label, cell, group, e), ``label`` being the smallest core id of
-    the cell. Two cells touch if any two of their core points lie within ``eps``. Most touching
-    cells show it by one near pair: the point of one cell closest to the other cell's box, and
-    that point's closest partner. Only cells still apart after that are compared point by point.
+    ``core`` holds core points (id, label, cell, group, e), ``label`` being the smallest core id of
+    the cell. Two cells touch if any two of their core points lie within ``eps``. Most cells are
+    connected by their labels' points alone, which takes no other point. For cells still apart after
+    that, the point of one cell closest to the other cell's box looks for a partner, and only what is
+    then left is compared point by point. Points too far from the other cell's box never take part.
     """
-    corners = [F.array(*[f(F.col("e")[i]) for i in range(dims)]).alias(n) for n, f in (("low", F.min), ("high", F.max))]
-    boxes = core.groupBy("group", "cell", "label").agg(*corners)
-    pairs = near.filter("cell < cell2").join(boxes.withColumnsRenamed({"label": "a", "low": "low_a", "high": "high_a"}),
-                                             ["group", "cell"]) \
-        .join(boxes.withColumnsRenamed({"cell": "cell2", "label": "b", "low": "low_b", "high": "high_b"}),
-              ["group", "cell2"]).select("a", "b", "low_a", "high_a", "low_b", "high_b")
-    pairs = checkpoint(pairs)
-    points = core.select("label", "e")
-    # Grouping by one struct makes Spark shuffle partial results, so a crowded cell can be split.
-    pair = F.struct("a", "b").alias("pair")
-    closest = pairs.join(points.withColumnRenamed("label", "a"), "a").groupBy(pair).agg(
-        F.min_by("e", _gap2(F.col("e"), F.col("low_b"), F.col("high_b"), dims)).alias("witness"))
-    touching = closest.select("pair.*", "witness").join(points.withColumnRenamed("label", "b"), "b").groupBy(pair).agg(
-        F.min(_distance2(F.col("witness"), F.col("e"), dims)).alias("d2")).filter(F.col("d2") <= eps * eps)
-    touching = checkpoint(touching.select("pair.*"))
-    roots = checkpoint(connected_components(touching))
-
-    root_a, root_b = (roots.select(F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    apart = pairs.join(root_a, "a", "left").join(root_b, "b", "left").filter(
-        F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    left = apart.join(points.withColumnRenamed("label", "a"), "a").filter(
-        _gap2(F.col("e"), F.col("low_b"), F.col("high_b"), dims) <= eps * eps)
-    right = points.select(F.col("label").alias("b"), F.col("e").alias("e2"))
-    late = left.join(right, "b").filter(_distance2(F.col("e"), F.col("e2"), dims) <= eps * eps)
-    late = checkpoint(late.select("a", "b").distinct())
-    if not late.isEmpty():
-        roots = checkpoint(connected_components(touching.union(late)))
+    sides = [F.array(*[f(F.col("e")[i]) for i in range(dims)]).alias(n) for n, f in (("low", F.min), ("high", F.max))]
+    own = F.array(*[F.max(F.when(F.col("id") == F.col("label"), F.col("e")[i])) for i in range(dims)]).alias("point")
+    boxes = checkpoint(core.groupBy("group", "cell", "label").agg(*sides, own))
+    box_a, box_b = (boxes.select("group", F.col("cell").alias(cell), *[F.col(c).alias(f"{c}_{n}") for c in ("label", "low", "high", "point")])
+                    for n, cell in (("a", "cell"), ("b", "cell2")))
+    pairs = near.filter("cell < cell2").join(box_a, ["group", "cell"]).join(box_b, ["group", "cell2"]).filter(
+        _gap2(F.col("low_a"), F.col("high_a"), F.col("low_b"), F.col("high_b"), dims) <= eps * eps)
+    pairs = checkpoint(pairs.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"), (
+        _distance2(F.col("point_a"), F.col("point_b"), dims) <= eps * eps).alias("linked")))
+    roots = checkpoint(connected_components(pairs.filter("linked")))
+
+    points, corners = core.select("label", "e"), boxes.select(F.col("label").alias("b"), "low", "high")
+    for closest_only in (True, False):
+        root_a, root_b = (roots.select(F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
+        apart = pairs.join(root_a, "a", "left").join(root_b, "b", "left").filter(
+            F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+        gap = _gap2(F.col("e"), F.col("e"), F.col("low"), F.col("high"), dims)
+        left = apart.join(corners, "b").join(points.withColumnRenamed("label", "a"), "a").select("a", "b", "e", gap.alias("gap")).filter(
+            F.col("gap") <= eps * eps)
+        if closest_only:
+            # Grouping by one struct makes Spark shuffle partial results, so a crowded cell can be split.
+            left = left.groupBy(F.struct("a", "b").alias("pair")).agg(F.min_by("e", "gap").alias("e")).select("pair.*", "e")
+        right = points.select(F.col("label").alias("b"), F.col("e").alias("e2"))
+        found = checkpoint(left.join(right, "b").filter(_distance2(F.col("e"), F.col("e2"), dims) <= eps * eps)
+                           .select("a", "b").distinct())
+        if not found.isEmpty():
+            roots = checkpoint(connected_components(found.union(roots)))
     return core.select("label").distinct().join(roots.withColumnRenamed("node", "label"), "label", "left").select(
         "label", F.coalesce("root", "label").alias("root"))
 
@@ -114,7 +115,7 @@ def density_clusters(points: DataFrame, id_col: str = "alert_id", emb_col: str =
         "cluster", (F.col("one_cum") - 1).cast("int").alias("cluster_id"))
     clusters = checkpoint(found.join(numbered, "cluster").select("group", "cell", "cluster_id"))
     inner = marked.filter("is_core").join(clusters, ["group", "cell"]).select("id", "cluster_id", "is_core")
-    core_points = others.join(core.select(F.col("id").alias("id2")), "id2").join(
+    core_points = core.select("group", F.col("cell").alias("cell2"), F.col("e").alias("e2")).join(
         clusters.withColumnRenamed("cell", "cell2"), ["group", "cell2"])
     outer = marked.filter("not is_core")
     border = outer.join(near, ["group", "cell"]).join(core_points, ["group", "cell2"]).filter(

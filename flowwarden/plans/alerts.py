@@ -79,8 +79,13 @@ SELECT (SELECT COUNT(*) FROM per_minute WHERE n > 50) > 0 AS is_storm,
 """
 
 
-def load_current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.current_alerts(read_table(spark, data_dir, "alerts"))
+def load_current_alerts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current alerts, with only the id and ``columns`` if given: texts make up most of an alert and need not move."""
+    log = read_table(spark, data_dir, "alerts")
+    if columns is None:
+        return store.current_alerts(log)
+    known = [c for c in columns if c in log.columns]
+    return store.current_alerts(log.select("alert_id", "written_at", "write_id", *known)).select("alert_id", *columns)
 
 
 def current_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

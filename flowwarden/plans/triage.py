@@ -17,7 +17,7 @@ EMBED_FEATURES = ["flow_packets_s", "syn_count", "confidence", "risk_score"]
 
 
 def embedded_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = load_current_alerts(spark, data_dir)
+    cur = load_current_alerts(spark, data_dir, ["timestamp", *EMBED_FEATURES])
     return embedding.embed(cur, EMBED_FEATURES)
 
 

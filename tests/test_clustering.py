@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from flowwarden.operators.clustering import density_clusters
+from flowwarden.plans import triage
 
 
 def expected_clusters(ids, x, eps, min_points):
@@ -46,3 +47,23 @@ def test_groups_do_not_meet_and_empty_tables_give_no_rows(spark):
     got = as_rows(density_clusters(frame, group_cols=["batch"]))
     assert got == {f"{g}{i}": (n, True) for n, g in enumerate("ab") for i in range(3)}
     assert density_clusters(frame.limit(0)).count() == 0
+
+
+def test_cells_are_linked_by_any_two_points(spark):
+    """Cells are 1.06 wide, and some touch only by points that are not their first."""
+    x = np.array([[0.1, 0.1], [1.0, 0.1],  # linked to the next cell by its last point
+                  [3.0, 0.1], [2.2, 0.1],
+                  [20.0, 20.0], [20.1, 20.1], [23.0, 23.0], [23.1, 23.1],  # never linked
+                  [0.1, 50.9], [1.05, 50.0], [3.1, 50.9], [2.5, 50.2]])
+    ids = [f"a{i:02d}" for i in range(len(x))]
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in zip(ids, x)], "alert_id string, embedding array<double>")
+    assert as_rows(density_clusters(frame)) == expected_clusters(ids, x, 1.5, 2)
+
+
+def test_texts_of_alerts_do_not_move_for_clustering(spark, tmp_path):
+    rows = [(f"a{i}", i, i, i, 1.0 * i, i, 0.5, 10.0, "long text") for i in range(3)]
+    spark.createDataFrame(rows, "alert_id string, write_id long, written_at long, timestamp long, flow_packets_s double, syn_count int, "
+                                "confidence double, risk_score double, explanation_text string").write.parquet(f"{tmp_path}/alerts.parquet")
+    found = triage.embed_alerts(spark, str(tmp_path))
+    assert found.count() == 3
+    assert "explanation_text" not in found._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
