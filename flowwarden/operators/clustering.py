@@ -131,9 +131,10 @@ def _hdbscan(x: np.ndarray, min_cluster_size: int = 5, min_samples: int | None =
     if n < min_cluster_size:
         return np.full(n, -1)
     k = min(min_samples or min_cluster_size, n)
-    dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
-    core = np.sort(dist, axis=1)[:, k - 1]
-    mr = np.maximum(dist, np.maximum(core[:, None], core[None, :]))
+    # Distances are found anew for each row, as a table of all pairs would fill the memory.
+    columns = np.ascontiguousarray(x.T)
+    distances = lambda i: np.sqrt(((columns - columns[:, i:i + 1]) ** 2).sum(axis=0))
+    core = np.array([np.partition(distances(i), k - 1)[k - 1] for i in range(n)])
     # Prim's minimum spanning tree on mutual reachability.
     in_tree = np.zeros(n, dtype=bool)
     best = np.full(n, np.inf)
@@ -142,8 +143,9 @@ def _hdbscan(x: np.ndarray, min_cluster_size: int = 5, min_samples: int | None =
     edges = []
     for _ in range(n - 1):
         in_tree[cur] = True
-        upd = ~in_tree & (mr[cur] < best)
-        best[upd] = mr[cur][upd]
+        reach = np.maximum(distances(cur), np.maximum(core[cur], core))
+        upd = ~in_tree & (reach < best)
+        best[upd] = reach[upd]
         parent[upd] = cur
         cand = np.where(in_tree, np.inf, best)
         nxt = int(np.argmin(cand))

@@ -1,9 +1,11 @@
 """Density clusters against a plain replay of the definition."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from flowwarden.operators.clustering import density_clusters
+from flowwarden.operators.clustering import _hdbscan, density_clusters
 from flowwarden.plans import triage
 
 
@@ -67,3 +69,13 @@ def test_texts_of_alerts_do_not_move_for_clustering(spark, tmp_path):
     found = triage.embed_alerts(spark, str(tmp_path))
     assert found.count() == 3
     assert "explanation_text" not in found._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
+def test_hierarchical_clusters_hold_no_table_of_all_pairs():
+    x = np.concatenate([np.random.default_rng(1).normal(size=(1000, 2)) + at for at in (0, 50)])
+    tracemalloc.start()
+    labels = _hdbscan(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000  # one table of all distances takes 32 MB
+    assert not set(labels[:1000]) & set(labels[1000:]) - {-1} and labels.max() > 0
