@@ -45,7 +45,8 @@ def clustered_and_suppressed(alerts: DataFrame, eps: float = 1.5, min_points: in
     """Embed (per group), density-cluster, then keep one representative per cluster window."""
     emb = checkpoint(embedding.embed(alerts, EMBED_FEATURES, group_cols))
     labels = clustering.density_clusters(emb, eps=eps, min_points=min_points, group_cols=group_cols)
-    out = emb.join(labels, on="alert_id")
+    # The search for windows reads these rows several times.
+    out = checkpoint(emb.drop("embedding").join(labels, on="alert_id"))
     marked = windows.cluster_representatives(out, window_minutes=window_minutes)
     return marked.drop("__cluster")
 
@@ -53,7 +54,7 @@ def clustered_and_suppressed(alerts: DataFrame, eps: float = 1.5, min_points: in
 def cluster_and_suppress(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                          out_dir: str | None = None) -> DataFrame:
     """Embed, cluster and suppress redundant current alerts; the cluster marks are written as a table."""
-    cur = with_event_time(load_current_alerts(spark, data_dir), as_of).drop("cluster_id", "cluster_x", "cluster_y")
+    cur = with_event_time(load_current_alerts(spark, data_dir, ["timestamp", *EMBED_FEATURES]), as_of)
     marked = clustered_and_suppressed(cur)
     out = marked.select("alert_id", "cluster_id", "cluster_x", "cluster_y", "is_suppressed", "cluster_size",
                         F.col("merged_ids").alias("merged_alert_ids"))
