@@ -14,6 +14,8 @@ from flowwarden.session import checkpoint, fresh_dir
 from flowwarden.sources.catalog import read_table
 
 EMBED_FEATURES = ["flow_packets_s", "syn_count", "confidence", "risk_score"]
+#: What triage decides by. Texts are joined to its survivors afterwards, as they make up most of an alert.
+TRIAGE_COLUMNS = ["timestamp", *DEDUP_KEYS, *EMBED_FEATURES]
 
 
 def embedded_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def cluster_and_suppress(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 
 def _pipeline(alerts: DataFrame, scenario: str) -> DataFrame:
-    """Survivors of one triage scenario (alert rows with merged_ids lineage)."""
+    """Survivors of one triage scenario: alert rows with merged_ids lineage and without texts."""
     if scenario == "no_risk_scoring":
         alerts = alerts.withColumn("risk_score", F.lit(50.0))
     cluster = scenario != "no_clustering"
@@ -74,7 +76,7 @@ def _pipeline(alerts: DataFrame, scenario: str) -> DataFrame:
         marked = clustered_and_suppressed(rows)
         kept = marked.filter(~F.col("is_suppressed"))
         # Representatives carry their window's lineage; noise rows stand for themselves.
-        rows = kept.withColumn("merged_ids", F.coalesce("merged_ids", F.array("alert_id")))
+        rows = checkpoint(kept.withColumn("merged_ids", F.coalesce("merged_ids", F.array("alert_id"))))
     else:
         rows = rows.withColumn("merged_ids", F.array("alert_id"))
     if dedup:
@@ -90,6 +92,12 @@ def _pipeline(alerts: DataFrame, scenario: str) -> DataFrame:
     return rows
 
 
+def _survivors(before: DataFrame, scenario: str, texts: list[str]) -> DataFrame:
+    """Survivors of one triage scenario with their ``texts``; the lineage of the plan is cut, as scorecards read them often."""
+    after = _pipeline(before.select("alert_id", *TRIAGE_COLUMNS), scenario).select("alert_id", "risk_score", "merged_ids")
+    return checkpoint(after.join(before.select("alert_id", *texts), "alert_id"))
+
+
 def scenario_scorecard(before: DataFrame, after: DataFrame) -> DataFrame:
     counts = before.agg(F.count(F.lit(1)).alias("alerts_before")).join(
         after.agg(F.count(F.lit(1)).alias("alerts_after"), F.round(F.avg("risk_score"), 3).alias("mean_visible_risk")))
@@ -125,9 +133,9 @@ def triage_ablation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 def backtest_triage(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Replay the labelled store through clustering and collapsing; score each incident."""
-    before = with_event_time(load_current_alerts(spark, data_dir), as_of).drop(
-        "cluster_id", "cluster_x", "cluster_y").persist()
-    after = checkpoint(_pipeline(before, "full_pipeline"))
+    texts = ["incident_id", "explanation_text"]
+    before = with_event_time(load_current_alerts(spark, data_dir, [*TRIAGE_COLUMNS, "ground_truth", *texts]), as_of).persist()
+    after = _survivors(before, "full_pipeline", texts)
     kept_ids = represented(after).withColumn("__kept", F.lit(True))
     from flowwarden.functions.labels import is_attack_text
     from flowwarden.functions.text import word_count

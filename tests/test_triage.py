@@ -27,3 +27,9 @@ def clustered_columns(monkeypatch):
 def test_suppression_moves_no_texts(spark, store, clustered_columns):
     assert triage.cluster_and_suppress(spark, store).count() == 8
     assert "explanation_text" not in clustered_columns
+
+
+def test_backtest_moves_no_texts_through_triage(spark, store, clustered_columns):
+    row = triage.backtest_triage(spark, store).first()
+    assert (row["alerts_before"], row["alerts_after"], row["attacks_preserved"], row["mean_explanation_words"]) == (8, 1, 8, 4.0)
+    assert "explanation_text" not in clustered_columns
