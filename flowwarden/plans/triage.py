@@ -117,13 +117,11 @@ SCENARIOS = ["full_pipeline", "no_clustering", "no_deduplication", "no_risk_scor
 
 def triage_ablation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Triage scorecards with all stages and without clustering, collapsing or risk scoring."""
-    before = with_event_time(load_current_alerts(spark, data_dir), as_of).drop(
-        "cluster_id", "cluster_x", "cluster_y").persist()
+    texts = ["explanation_text", "top_features"]
+    before = with_event_time(load_current_alerts(spark, data_dir, [*TRIAGE_COLUMNS, "ground_truth", *texts]), as_of).persist()
     parts = []
     for name in SCENARIOS:
-        # The scorecard reads the survivors four times; cut the lineage once so clustering
-        # runs once per scenario (a reliable checkpoint in the shared folder).
-        after = checkpoint(_pipeline(before, name))
+        after = _survivors(before, name, texts)
         parts.append(scenario_scorecard(before, after).withColumn("scenario", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:

@@ -33,3 +33,10 @@ def test_backtest_moves_no_texts_through_triage(spark, store, clustered_columns)
     row = triage.backtest_triage(spark, store).first()
     assert (row["alerts_before"], row["alerts_after"], row["attacks_preserved"], row["mean_explanation_words"]) == (8, 1, 8, 4.0)
     assert "explanation_text" not in clustered_columns
+
+
+def test_ablation_moves_no_texts_through_triage(spark, store, clustered_columns):
+    rows = {r["scenario"]: r for r in triage.triage_ablation(spark, store).collect()}
+    assert {r["preservation_pct"] for r in rows.values()} == {100.0} and rows["full_pipeline"]["mean_explanation_words"] == 4.0
+    assert rows["full_pipeline"]["mean_visible_risk"] == 57.0 and rows["no_risk_scoring"]["mean_visible_risk"] == 50.0
+    assert "explanation_text" not in clustered_columns
