triage_scorecard: find windows of many keys in one Python call

Symptom: triage_scorecard spent most of its task time in the step that hands window anchors from one hour of a key to the next.
Evidence: on 119,166 stored alert versions that step took 158 of 178 task seconds, as Python was called anew for each of tens of thousands of keys.
Fix: rows are sorted by key and hour, and one call per task follows them all, so the cost grows with rows and not with keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2058 -> 658 s, shuffle 1.22 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 7.54 GB, longest task 114 -> 8 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 3827 -> 1792 s, shuffle 7.12 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 44.49 -> 44.56 GB, longest task 193 -> 25 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 1408 -> 743 s, shuffle 1.20 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 7.48 GB, longest task 80 -> 11 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -72,13 +72,17 @@ def anchored_windows(df: DataFrame, keys: Sequence[str], time_col: str, id_col:
             found = [leaving_anchors(np.asarray(t), b * width, length) for t, b in zip(frame["times"], frame["bucket"])]
             yield frame.assign(first=[f for f, _ in found], last=[x for _, x in found])
 
-    def chain(rows: pd.DataFrame) -> pd.DataFrame:
-        rows, anchor, entering = rows.sort_values("bucket"), None, []
-        for first, last in zip(rows["first"], rows["last"]):
-            entering.append(anchor)
-            place = 0 if anchor is None else int(np.searchsorted(first, anchor + length, side="right"))
-            anchor = int(last[place]) if place < len(last) else anchor
-        return pd.DataFrame({"key": rows["key"], "bucket": rows["bucket"], "entering": pd.array(entering, "Int64")})
+    def chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = anchor = None
+        for frame in frames:
+            entering = []
+            for row_key, first, last in zip(frame["key"], frame["first"], frame["last"]):
+                if row_key != key:
+                    key, anchor = row_key, None
+                entering.append(anchor)
+                place = 0 if anchor is None else int(np.searchsorted(first, anchor + length, side="right"))
+                anchor = int(last[place]) if place < len(last) else anchor
+            yield pd.DataFrame({"key": frame["key"], "bucket": frame["bucket"], "entering": pd.array(entering, "Int64")})
 
     def list_anchors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -88,8 +92,9 @@ def anchored_windows(df: DataFrame, keys: Sequence[str], time_col: str, id_col:
 
     times = work.groupBy(F.col(_KEY).alias("key"), F.col(_BUCKET).alias("bucket")).agg(F.array_sort(F.collect_set(_TS)).alias("times"))
     tables = checkpoint(times.mapInPandas(summarize, "key string, bucket long, times array<long>, first array<long>, last array<long>"))
-    entering = (tables.select("key", "bucket", "first", "last").groupBy("key")
-                .applyInPandas(chain, "key string, bucket long, entering long"))
+    # Most keys have few buckets, so one task follows many sorted keys instead of calling Python for each.
+    entering = (tables.select("key", "bucket", "first", "last").repartition("key").sortWithinPartitions("key", "bucket")
+                .mapInPandas(chain, "key string, bucket long, entering long"))
     anchors = (tables.select("key", "bucket", "times").join(entering, ["key", "bucket"])
                .mapInPandas(list_anchors, f"{_KEY} string, {_BUCKET} long, __fw_anchors array<long>"))
     anchor = F.array_max(F.filter("__fw_anchors", lambda a: a <= F.col(_TS)))

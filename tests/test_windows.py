@@ -113,3 +113,19 @@ def test_windows_match_a_replay_for_any_gaps(spark):
     table = spark.createDataFrame(rows, "id string, key string, t timestamp, score double")
     found = anchored_windows(table, ["key"], "t", "id", 60.0, bucket_seconds=240.0).collect()
     assert {r["id"]: r["window_start"] for r in found} == _replay(rows, 60)
+
+
+def test_one_python_call_follows_many_keys(spark):
+    # Keys come in any order, share tasks and reach over several batches; null and empty keys are keys of their own.
+    keys = [None, "", *(f"k{n}" for n in range(30))]
+    rows = [(f"{k}-{n}", key, _at(45 * n + k), 1.0) for n in range(12) for k, key in enumerate(keys)]
+    table = spark.createDataFrame(rows, "id string, key string, t timestamp, score double")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "5")
+    try:
+        found = anchored_windows(table, ["key"], "t", "id", 60.0, bucket_seconds=240.0)
+        assert {r["id"]: r["window_start"] for r in found.collect()} == _replay(rows, 60)
+    finally:
+        spark.conf.set(batch, before)
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().toString()
