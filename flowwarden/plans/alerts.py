attack_preservation: take both sides from the same stored alerts

Symptom: attack_preservation wrote 126 MB of shuffle data for an alert store of 20 MB.
Evidence: the alerts before collapsing and the search for windows each read and shuffled all alert versions with their texts, 47 MB each time.
Fix: the current alerts are resolved and stored once, with the ground truth and the columns that collapsing decides by, and serve both sides.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 427 s, shuffle 1.29 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.20 GB, longest task 81 -> 7 s, peak JVM execution memory of a task 211 -> 138 MB; at 6 GB of input CPU 2961 -> 1051 s, shuffle 7.70 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.21 GB, longest task 168 -> 21 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 1214 -> 367 s, shuffle 1.27 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.20 GB, longest task 73 -> 6 s, peak JVM execution memory of a task 211 -> 138 MB.

@@ -216,8 +216,9 @@ def preservation(before: DataFrame, represented_ids_df: DataFrame) -> DataFrame:
 
 def attack_preservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of true attacks still represented after duplicate collapsing."""
-    before = load_current_alerts(spark, data_dir)
-    return preservation(before, represented(collapsed_alerts(spark, data_dir)))
+    # The alerts before and the search for windows need the same rows, so these are resolved from their versions once.
+    before = checkpoint(alerts_to_collapse(spark, data_dir, extra_cols=("ground_truth",)))
+    return preservation(before, represented(collapsed_alerts(spark, data_dir, current=before.drop("ground_truth"))))
 
 
 def mean_words(alerts: DataFrame, text_col: str = "explanation_text") -> DataFrame:

@@ -31,5 +31,11 @@ def test_represented_ids_resolve_versions_once(spark, store):
     assert "FileScan" not in final_plan(found)
 
 
+def test_preservation_resolves_versions_once(spark, store):
+    found = alerts.attack_preservation(spark, store)
+    assert found.collect() == [(2, 2, 100.0, 0.0)]
+    assert "FileScan" not in final_plan(found)
+
+
 def test_scorecard_counts_survivors_without_id_or_text(spark, store):
     assert alerts.triage_scorecard(spark, store).collect() == [(4, 3, 25.0, 100.0, 0.0, 2.0, 0.667)]
